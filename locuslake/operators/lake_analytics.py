@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 from locuslake.functions.stats import CHI2_1DF_MEDIAN, GENOME_WIDE_MLOGP
 
@@ -93,7 +94,7 @@ def lake_dataset_summary(view: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def chi2_1df_from_p(p: pd.Series) -> pd.Series:
     """Chi-square value (1 degree of freedom) whose upper tail probability is ``p``.
 

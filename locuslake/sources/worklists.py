@@ -45,13 +45,13 @@ def read_finngen_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def decode_work_list(manifest: DataFrame) -> DataFrame:
-    """deCODE work items: lines with a file name; dataset = file_name = filename; identical lines once."""
+    """deCODE work items: lines with a file name; dataset = file_name = filename, ordinal = line_no."""
     return (
         manifest.where(F.col("filename").isNotNull())
-        .groupBy(F.col("filename").alias("dataset"), F.col("urls").alias("source"))
-        .agg(F.min("line_no").alias("ordinal"))
-        .select(F.lit("decode").alias("provider"), "dataset", F.col("dataset").alias("file_name"),
-                "source", "ordinal")
+        .select(F.lit("decode").alias("provider"), F.col("filename").alias("dataset"),
+                F.col("filename").alias("file_name"), F.col("urls").alias("source"),
+                F.col("line_no").alias("ordinal"))
+        .distinct()
     )
 
 
@@ -67,10 +67,10 @@ def finngen_work_list(manifest: DataFrame, limit: int | None = None) -> DataFram
     return (
         lines.withColumn("_file", file_name)
         .where(F.col("_file").isNotNull())
-        .groupBy(finngen_dataset(F.col("_file")).alias("dataset"), F.col("path_https").alias("source"))
-        .agg(F.min("line_no").alias("ordinal"))
-        .select(F.lit("finngen").alias("provider"), "dataset", F.col("dataset").alias("file_name"),
-                "source", "ordinal")
+        .select(F.lit("finngen").alias("provider"), finngen_dataset(F.col("_file")).alias("dataset"),
+                finngen_dataset(F.col("_file")).alias("file_name"), F.col("path_https").alias("source"),
+                F.col("line_no").alias("ordinal"))
+        .distinct()
     )
 
 
@@ -109,6 +109,11 @@ def all_work_lists(decode_manifest: DataFrame, finngen_manifest: DataFrame, ukb_
     )
 
 
+def work_items(work: DataFrame) -> DataFrame:
+    """Distinct ``(provider, dataset, file_name, source)``: repeated list lines count once."""
+    return work.select("provider", "dataset", "file_name", "source").distinct()
+
+
 def name_collisions(work: DataFrame) -> DataFrame:
     """Datasets named by two or more distinct sources; a load must fail them, not write twice."""
     return (
