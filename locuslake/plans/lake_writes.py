@@ -17,6 +17,8 @@ write all-or-nothing, so a stopped run leaves no half-written partition to be mi
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,17 @@ def write_flat(rows: DataFrame, folder: str) -> None:
     rows.repartition("dataset").write.partitionBy("dataset").mode("append").option("compression", "zstd").parquet(folder)
 
 
+def snapshot_listing(spark: SparkSession, objects: DataFrame, lake_base: str) -> DataFrame:
+    """Fix the lake listing before a job writes: store it under ``<lake_base>/_listing/`` and read it back.
+
+    A listing read from storage is lazy; writing the job's own output would change it under the
+    job. The snapshot holds one row per object, so it stays small next to the data.
+    """
+    target = f"{lake_base.rstrip('/')}/_listing/{uuid.uuid4().hex[:12]}"
+    objects.select("path", "size", "modified").write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def _read(spark: SparkSession, folder: str, pattern: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).option("basePath", folder).parquet(f"{folder}/{pattern}")

@@ -145,3 +145,9 @@ def lake_after_insert_missing_table(spark: SparkSession, tables_dir: str) -> Dat
     new = H.harmonise_ukb(t.ukb_stats, t.ukb_mapping)
     return M.write_into_lake(spark, t.lake_rows, t.lake_objects, new, "ukb", scratch_path(spark, "lake"),
                              replace=False)
+
+
+def migration_report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flat object: reconciliation against the partitions after migrating all providers."""
+    t = Tables(spark, tables_dir)
+    return M.migrate_all_flat(spark, t.lake_rows, t.lake_objects, scratch_path(spark, "lake")).report

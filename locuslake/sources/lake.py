@@ -52,48 +52,48 @@ def _provider_and_rest(path: Column, roots: dict[str, str]) -> tuple[Column, Col
 
 
 def classify_paths(df: DataFrame, roots: dict[str, str] | None = None, path_col: str = "path") -> DataFrame:
-    """Add ``provider``, ``layout`` (flat / partition / other), ``dataset``, ``chr`` and ``key``."""
+    """Add ``provider``, ``layout`` (flat / partition / other), ``dataset``, ``chr`` and ``key``.
+
+    Intermediate values are separate columns so that each pattern is evaluated once per key.
+    """
     roots = roots or DEFAULT_ROOTS
-    path = F.col(path_col)
-    provider, rest = _provider_and_rest(path, roots)
-    file_name = F.substring_index(rest, "/", -1)
-    ref_flat = ~rest.contains("/") & rest.endswith(".parquet")
-    ref_part = rest.rlike(_REF_PARTITION)
-    hive_part = rest.rlike(_HIVE_PARTITION)
-    hive_flat = rest.rlike(_HIVE_FLAT)
+    provider, rest = _provider_and_rest(F.col(path_col), roots)
+    c = F.col
+    staged = (
+        df.withColumn("provider", provider)
+        .withColumn("_rest", rest)
+        .withColumn("_ref_flat", ~c("_rest").contains("/") & c("_rest").endswith(".parquet"))
+        .withColumn("_ref_part", F.regexp_extract(c("_rest"), _REF_PARTITION, 1))
+        .withColumn("_hive_part", F.regexp_extract(c("_rest"), _HIVE_PARTITION, 1))
+        .withColumn("_hive_flat", F.regexp_extract(c("_rest"), _HIVE_FLAT, 1))
+    )
+    ref_part, hive_part, hive_flat = (c("_ref_part") != ""), (c("_hive_part") != ""), (c("_hive_flat") != "")
     layout = (
-        F.when(provider.isNull(), F.lit("other"))
-        .when(ref_flat | hive_flat, F.lit("flat"))
+        F.when(c("provider").isNull(), F.lit("other"))
+        .when(c("_ref_flat") | hive_flat, F.lit("flat"))
         .when(ref_part | hive_part, F.lit("partition"))
         .otherwise(F.lit("other"))
     )
     dataset = (
-        F.when(ref_flat | ref_part, F.substring_index(file_name, ".parquet", 1))
-        .when(hive_part, hive_unescape(F.regexp_extract(rest, _HIVE_PARTITION, 2)))
-        .when(hive_flat, hive_unescape(F.regexp_extract(rest, _HIVE_FLAT, 1)))
-    )
-    chr_text = (
-        F.when(ref_part, F.regexp_extract(rest, _REF_PARTITION, 1))
-        .when(hive_part, F.regexp_extract(rest, _HIVE_PARTITION, 1))
+        F.when(c("_ref_flat") | ref_part, F.substring_index(F.substring_index(c("_rest"), "/", -1), ".parquet", 1))
+        .when(hive_part, hive_unescape(F.regexp_extract(c("_rest"), _HIVE_PARTITION, 2)))
+        .when(hive_flat, hive_unescape(c("_hive_flat")))
     )
-    out = (
-        df.withColumn("_rest", rest)
-        .withColumn("provider", provider)
-        .withColumn("layout", layout)
-        .withColumn("dataset", F.when(F.col("layout") != "other", dataset))
-        .withColumn("chr", F.when(F.col("layout") == "partition", chr_text.try_cast("int")))
-        .drop("_rest")
+    chr_text = F.when(ref_part, c("_ref_part")).when(hive_part, c("_hive_part"))
+    classified = (
+        staged.withColumn("layout", layout)
+        .withColumn("dataset", F.when(c("layout") != "other", dataset))
+        .withColumn("chr", F.when(c("layout") == "partition", chr_text.try_cast("int")))
     )
     root_of = F.create_map(*[x for kv in roots.items() for x in (F.lit(kv[0]), F.lit(kv[1].rstrip("/")))])
     key = (
-        F.when(F.col("layout") == "partition",
-               F.concat(root_of[F.col("provider")], F.lit("/chr"), F.col("chr").cast("string"), F.lit("/"),
-                        F.col("dataset"), F.lit(".parquet")))
-        .when(F.col("layout") == "flat",
-              F.concat(root_of[F.col("provider")], F.lit("/"), F.col("dataset"), F.lit(".parquet")))
-        .otherwise(path)
+        F.when(c("layout") == "partition",
+               F.concat(root_of[c("provider")], F.lit("/chr"), c("chr").cast("string"), F.lit("/"),
+                        c("dataset"), F.lit(".parquet")))
+        .when(c("layout") == "flat", F.concat(root_of[c("provider")], F.lit("/"), c("dataset"), F.lit(".parquet")))
+        .otherwise(F.col(path_col))
     )
-    return out.withColumn("key", key)
+    return classified.withColumn("key", key).drop("_rest", "_ref_flat", "_ref_part", "_hive_part", "_hive_flat")
 
 
 def scan_inventory(objects: DataFrame, roots: dict[str, str] | None = None) -> DataFrame:
