@@ -267,3 +267,27 @@ o AS (
 SELECT b.archive, b.n_rows, b.n_unmapped, b.n_multi, coalesce(o.n_out, 0) AS n_out,
        coalesce(o.n_no_pos, 0) AS n_no_pos, coalesce(o.n_not_rs, 0) AS n_not_rs
 FROM base b LEFT JOIN o ON b.archive = o.archive"""
+
+
+def _lake_sql(body: str) -> str:
+    from locuslake.plans.lake_reports import INVENTORY_CTE
+    return "WITH" + HARMONISED_ALL_CTE + "," + INVENTORY_CTE + body
+
+
+MISSING_PARTITIONS_SQL = _lake_sql("""
+SELECT provider, dataset, chr, count(*) AS n_rows FROM h_all h
+WHERE chr IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM inv i WHERE i.layout = 'partition' AND i.provider = h.provider AND i.dataset = h.dataset
+    AND i.chr = h.chr)
+GROUP BY provider, dataset, chr""")
+
+STALE_PARTITIONS_SQL = _lake_sql(""",
+src AS (SELECT provider, dataset, chr, count(*) AS n FROM h_all GROUP BY ALL),
+lk AS (SELECT path, count(*) AS n FROM lake_rows GROUP BY path)
+SELECT i.path, i.provider, i.dataset, i.chr, coalesce(lk.n, 0) AS lake_rows_n, coalesce(s.n, 0) AS source_rows_n,
+       coalesce(lk.n, 0) <> coalesce(s.n, 0) AS stale
+FROM inv i
+LEFT JOIN lk ON lk.path = i.path
+LEFT JOIN src s ON s.provider = i.provider AND s.dataset = i.dataset AND s.chr = i.chr
+WHERE i.layout = 'partition'
+  AND EXISTS (SELECT 1 FROM h_all h WHERE h.provider = i.provider AND h.dataset = i.dataset)""")
