@@ -145,17 +145,17 @@ def lake_current_view(rows: DataFrame, objects: DataFrame | None = None,
     """One row set per dataset: its flat object's rows if it has one, else its partitions' rows.
 
     Whether a dataset has a flat object is judged on the inventory (``objects``) when given,
-    else on the rows themselves.
+    else on the rows themselves. The rows are scanned once: each is kept or dropped after a left
+    join with the (small) set of datasets that have a flat object.
     """
     lake = read_lake(rows, roots)
     if objects is not None:
         flat = scan_inventory(objects, roots).where(F.col("layout") == "flat")
     else:
         flat = lake.where(F.col("layout") == "flat")
-    flat_sets = flat.select("provider", "dataset").distinct()
-    from_flat = lake.where(F.col("layout") == "flat")
-    from_parts = lake.where(F.col("layout") == "partition").join(flat_sets, ["provider", "dataset"], "left_anti")
-    return from_flat.unionByName(from_parts).drop("layout")
+    flat_sets = flat.select("provider", "dataset").distinct().withColumn("_has_flat", F.lit(True))
+    keep = (F.col("layout") == "flat") | F.col("_has_flat").isNull()
+    return lake.join(flat_sets, ["provider", "dataset"], "left").where(keep).drop("layout", "_has_flat")
 
 
 def read_lake_files(spark: SparkSession, base: str, roots: dict[str, str] | None = None) -> DataFrame:

@@ -10,8 +10,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from locuslake.session import build_session  # noqa: E402
-
 
 def _data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -22,7 +20,9 @@ def _data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "locuslake-tests", {"spark.sql.shuffle.partitions": "8"})
+    from locuslake.session import build_session
+
+    session = build_session("local[4]", "locuslake-tests", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
