@@ -116,7 +116,7 @@ def chi2_1df_from_p(p: pd.Series) -> pd.Series:
     return p.map(one).astype("float64")
 
 
-def genomic_inflation(view: DataFrame, accuracy: int = 100_000) -> DataFrame:
+def genomic_inflation(view: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Genomic inflation factor per dataset: median chi-square of the p-values over 0.4549364.
 
     The chi-square value falls as the p-value rises, so the median chi-square is the transform

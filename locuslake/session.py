@@ -37,7 +37,11 @@ def build_session(master: str | None = None, app_name: str = "locuslake",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, registering a private one if none is set."""
+    """The shared checkpoint folder of this session.
+
+    In local mode a private temporary folder is registered when none is set; on a cluster the
+    setting is required, since a folder on the driver's disk is not visible to executors.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -46,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     private = tempfile.mkdtemp(prefix="locuslake-ckpt-")
     sc.setCheckpointDir(private)
     return private
