@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from locuslake.sources.lake import FLAT_READ_SCHEMA, PARTITION_READ_SCHEMA
+from locuslake.sources.lake import FLAT_READ_SCHEMA, PARTITION_READ_SCHEMA, classify_paths
 
 
 def write_partitions(rows: DataFrame, folder: str, replace: bool) -> None:
@@ -49,14 +49,19 @@ def write_flat(rows: DataFrame, folder: str) -> None:
     rows.repartition("dataset").write.partitionBy("dataset").mode("append").option("compression", "zstd").parquet(folder)
 
 
-def snapshot_listing(spark: SparkSession, objects: DataFrame, lake_base: str) -> DataFrame:
-    """Fix the lake listing before a job writes: store it under ``<lake_base>/_listing/`` and read it back.
+def snapshot_inventory(spark: SparkSession, objects: DataFrame, lake_base: str,
+                       roots: dict[str, str] | None = None) -> DataFrame:
+    """Fix the classified lake listing before a job writes, as a table under ``<lake_base>/_listing/``.
 
-    A listing read from storage is lazy; writing the job's own output would change it under the
-    job. The snapshot holds one row per object, so it stays small next to the data.
+    A listing read from storage is lazy, and the job's own writes would change it under the job.
+    The snapshot holds one row per object with its classification, so later plans read plain
+    columns instead of re-evaluating the key patterns, and it stays small next to the data. An
+    inventory that is already a snapshot (it has a ``layout`` column) is returned as it is.
     """
+    if "layout" in objects.columns:
+        return objects
     target = f"{lake_base.rstrip('/')}/_listing/{uuid.uuid4().hex[:12]}"
-    objects.select("path", "size", "modified").write.parquet(target)
+    classify_paths(objects.select("path", "size", "modified"), roots).write.parquet(target)
     return spark.read.parquet(target)
 
 
