@@ -6,16 +6,10 @@ that holds a large share of the rows is combined inside each task before any shu
 
 from __future__ import annotations
 
-import math
-from statistics import NormalDist
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
-from locuslake.functions.stats import CHI2_1DF_MEDIAN, GENOME_WIDE_MLOGP
+from locuslake.functions.stats import CHI2_1DF_MEDIAN, GENOME_WIDE_MLOGP, with_chi2_1df_isf
 
 DS = ["provider", "dataset"]
 
@@ -94,35 +88,13 @@ def lake_dataset_summary(view: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf(DoubleType())
-def chi2_1df_from_p(p: pd.Series) -> pd.Series:
-    """Chi-square value (1 degree of freedom) whose upper tail probability is ``p``.
-
-    ``x = z ** 2`` with ``z`` the normal quantile of ``p / 2``; computed from the lower tail so
-    that tiny p-values keep their precision. ``p = 0`` gives infinity.
-    """
-    nd = NormalDist()
-
-    def one(v: float) -> float:
-        if v is None or (isinstance(v, float) and math.isnan(v)):
-            return float("nan")
-        if v <= 0.0:
-            return math.inf
-        if v >= 1.0:
-            return 0.0
-        z = nd.inv_cdf(v / 2.0)
-        return z * z
-
-    return p.map(one).astype("float64")
-
-
 def genomic_inflation(view: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Genomic inflation factor per dataset: median chi-square of the p-values over 0.4549364.
 
     The chi-square value falls as the p-value rises, so the median chi-square is the transform
     of the median p-value. The median is found exactly but without sorting whole datasets: an
     approximate quantile sketch (mergeable, partial per task) brackets the middle ranks, only the
-    rows inside the bracket are ranked, and the transform runs once per dataset.
+    rows inside the bracket are ranked, and the transform (a JVM expression) runs once per dataset.
     """
     usable = view.where(F.col("pval").isNotNull() & (F.col("pval") >= 0) & (F.col("pval") <= 1)).select(*DS, "pval")
     delta = 5.0 / accuracy
@@ -144,7 +116,8 @@ def genomic_inflation(view: DataFrame, accuracy: int = 10_000) -> DataFrame:
     med = middle.groupBy(*DS, "n_used").agg(
         F.min("pval").alias("p_lo"), F.max("pval").alias("p_hi")
     )
-    x = (chi2_1df_from_p(F.col("p_lo")) + chi2_1df_from_p(F.col("p_hi"))) / 2.0
+    med = with_chi2_1df_isf(with_chi2_1df_isf(med, "p_lo", "x_lo"), "p_hi", "x_hi")
+    x = (F.col("x_lo") + F.col("x_hi")) / 2.0
     return med.select(*DS, "n_used", (x / F.lit(CHI2_1DF_MEDIAN)).alias("lambda"))
 
 
@@ -155,6 +128,5 @@ __all__ = [
     "top_hit_per_dataset",
     "snp_dataset_counts",
     "lake_dataset_summary",
-    "chi2_1df_from_p",
     "genomic_inflation",
 ]

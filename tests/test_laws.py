@@ -119,3 +119,16 @@ def test_inflation_matches_exact_median(spark):
         n_used, lam = got[ds]
         assert n_used == len(p)
         assert lam == pytest.approx(median(x) / 0.4549364, rel=1e-9)
+
+
+def test_normal_quantile_matches_reference_implementation(spark):
+    from locuslake.functions.stats import with_chi2_1df_isf, with_normal_quantile
+    ps = [1e-300, 1e-20, 1e-8, 0.001, 0.02, 0.075, 0.3, 0.5, 0.7, 0.925, 0.99, 1 - 1e-12]
+    df = spark.createDataFrame([(p,) for p in ps], "p double")
+    got = with_chi2_1df_isf(with_normal_quantile(df, "p", "z"), "p", "x").collect()
+    nd = NormalDist()
+    for r in got:
+        assert r.z == pytest.approx(nd.inv_cdf(r.p), rel=1e-13, abs=1e-15)
+        assert r.x == pytest.approx(nd.inv_cdf(r.p / 2) ** 2, rel=1e-12)
+    edge = with_chi2_1df_isf(spark.createDataFrame([(0.0,), (1.0,)], "p double"), "p", "x").collect()
+    assert [e.x for e in edge] == [math.inf, 0.0]
