@@ -128,12 +128,13 @@ def read_lake(rows: DataFrame, roots: dict[str, str] | None = None,
     """Lake rows in the canonical schema, with provider, dataset and layout from the object key.
 
     ``rows`` holds ``path`` plus the canonical columns (``lake_rows``, or :func:`read_lake_files`).
-    Rows of objects classed ``other`` are left out. ``chromosomes`` keeps, of the partition
-    objects, only those of the given chromosomes (flat objects are kept whole).
+    Rows of objects classed ``other`` are left out. With ``chromosomes`` the result is exactly
+    the rows of the partition objects of those chromosomes; on a lake written by this library the
+    filter is on the ``chr=`` folders, so the other folders are not read.
     """
     df = classify_paths(rows.withColumnRenamed("chr", "_row_chr"), roots).where(F.col("layout") != "other")
     if chromosomes is not None:
-        df = df.where((F.col("layout") == "flat") | F.col("chr").isin(list(chromosomes)))
+        df = df.where((F.col("layout") == "partition") & F.col("chr").isin(list(chromosomes)))
     return df.select(
         "provider", "dataset", "layout",
         *[(F.col("_row_chr") if c == "chr" else F.col(c)).alias(c) for c in CANONICAL_COLUMNS],
