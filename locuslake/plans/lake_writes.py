@@ -65,6 +65,17 @@ def snapshot_inventory(spark: SparkSession, objects: DataFrame, lake_base: str,
     return spark.read.parquet(target)
 
 
+def store_small_table(spark: SparkSession, df: DataFrame, lake_base: str, label: str) -> DataFrame:
+    """Write a small per-dataset table under ``<lake_base>/_status/`` and read it back.
+
+    Used for results that several later steps need (validation failures), so that the raw rows
+    behind them are scanned once and the table survives the loss of an executor.
+    """
+    target = f"{lake_base.rstrip('/')}/_status/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def _read(spark: SparkSession, folder: str, pattern: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).option("basePath", folder).parquet(f"{folder}/{pattern}")
