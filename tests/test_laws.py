@@ -132,3 +132,16 @@ def test_normal_quantile_matches_reference_implementation(spark):
         assert r.x == pytest.approx(nd.inv_cdf(r.p / 2) ** 2, rel=1e-12)
     edge = with_chi2_1df_isf(spark.createDataFrame([(0.0,), (1.0,)], "p double"), "p", "x").collect()
     assert [e.x for e in edge] == [math.inf, 0.0]
+
+
+def test_finngen_flat_objects_are_safe_after_their_migration(spark, sf_small):
+    t = Tables(spark, sf_small)
+    base = _lake()
+    report = M.migrate_flat(spark, t.lake_rows, t.lake_objects, "finngen", base, True, True, retire=True).report
+    rows = report.collect()
+    assert rows
+    flat_null_chr = {r.path for r in t.lake_rows.where(F.col("chr").isNull()).select("path").distinct().collect()}
+    for r in rows:
+        expected = r.n_rows > 0 and r.path not in flat_null_chr
+        assert r.safe == expected and r.retire == expected
+        assert r.partitions_written == (r.n_chr if r.n_rows > 0 else 0)
