@@ -132,3 +132,30 @@ def test_reader_isolates_bad_files(spark):
     assert good.count() == 2000
     assert good.where(F.col("SE").isNotNull()).count() == 0
     assert good.where(F.col("Pos") == 1999).count() == 1
+
+
+def test_load_from_files_fails_unreadable_datasets_alone(spark):
+    from locuslake.plans.ingest import ingest_decode
+    from locuslake.schema import LAKE_OBJECTS_SCHEMA
+
+    folder = Path(tempfile.mkdtemp(prefix="locuslake-test-files-"))
+    header = "Chrom\tPos\tName\trsids\teffectAllele\totherAllele\tBeta\tPval\tminus_log10_pval\tSE\tImpMAF\n"
+    body = "".join(f"chr{1 + i % 23 if i % 23 < 22 else 'X'}\t{i}\tn{i}\trs{i}\tA\tG\t0.1\t0.5\t0.3\t0.01\t0.2\n"
+                   for i in range(3000))
+    _gz(folder / "good.gz", header + body)
+    _gz(folder / "cut.gz", header + body, truncate=True)
+    urls = {"GOOD": "https://x.example/good.txt.gz", "CUT": "https://x.example/cut.txt.gz",
+            "GONE": "https://x.example/gone.txt.gz"}
+    where = {urls["GOOD"]: folder / "good.gz", urls["CUT"]: folder / "cut.gz", urls["GONE"]: folder / "gone.gz"}
+    manifest = spark.createDataFrame([(i, u, n) for i, (n, u) in enumerate(urls.items())],
+                                     "line_no bigint, urls string, filename string")
+    files = spark.createDataFrame([(u, str(p)) for u, p in where.items()], "source string, location string")
+    annotation = spark.createDataFrame([("n1", 0.5)], "Name string, effectAlleleFreq double")
+    objects = spark.createDataFrame([], LAKE_OBJECTS_SCHEMA)
+    base = tempfile.mkdtemp(prefix="locuslake-test-lake-")
+    result = ingest_decode(spark, manifest, read_decode_files(files), annotation, objects, base)
+    status = {r.dataset: (r.status, r.cause, r.rows_written) for r in result.status.collect()}
+    assert status["GOOD"] == ("loaded", None, 3000)
+    assert status["CUT"][:2] == ("failed", "missing_file")
+    assert status["GONE"][:2] == ("failed", "missing_file")
+    assert {r.dataset for r in result.written.select("dataset").distinct().collect()} == {"GOOD"}
