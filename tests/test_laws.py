@@ -145,3 +145,18 @@ def test_finngen_flat_objects_are_safe_after_their_migration(spark, sf_small):
         expected = r.n_rows > 0 and r.path not in flat_null_chr
         assert r.safe == expected and r.retire == expected
         assert r.partitions_written == (r.n_chr if r.n_rows > 0 else 0)
+
+
+def test_approx_distinct_within_five_percent(spark, sf_mid):
+    from locuslake.plans import harmonised
+
+    approx = {r.provider: r for r in harmonised.approx_distinct_variants_table(spark, sf_mid).collect()}
+    rows = harmonised.harmonise_all_providers_table(spark, sf_mid)
+    exact = {r.provider: (r.n, r.s) for r in rows.groupBy("provider").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("SNP").alias("s")).collect()}
+    total = rows.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("SNP").alias("s")).first()
+    exact["all"] = (total.n, total.s)
+    assert set(approx) == set(exact)
+    for provider, (n, s) in exact.items():
+        assert approx[provider].n_rows == n
+        assert abs(approx[provider].approx_snps - s) <= 0.05 * s
