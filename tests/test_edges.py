@@ -159,3 +159,15 @@ def test_load_from_files_fails_unreadable_datasets_alone(spark):
     assert status["CUT"][:2] == ("failed", "missing_file")
     assert status["GONE"][:2] == ("failed", "missing_file")
     assert {r.dataset for r in result.written.select("dataset").distinct().collect()} == {"GOOD"}
+
+
+def test_pending_sources_skip_done_datasets(spark, sf_small):
+    from locuslake.plans.ingest import pending_sources
+    from locuslake.sources.tables import Tables
+    from locuslake.sources.worklists import decode_work_list
+    from locuslake.plans.work_reports import lake_dataset_status_table
+
+    t = Tables(spark, sf_small)
+    pending = {r.dataset for r in pending_sources(decode_work_list(t.decode_manifest), t.lake_objects, "decode").collect()}
+    states = {r.dataset: r.state for r in lake_dataset_status_table(spark, sf_small).where("provider = 'decode'").collect()}
+    assert pending == {d for d, s in states.items() if s not in ("complete", "flat", "flat_partial")}
