@@ -2,7 +2,7 @@
 
 The existing lake is the listing ``lake_objects`` and its rows ``lake_rows``; new objects are
 written under ``lake_base`` (by default a new folder under the session's checkpoint folder), and
-the listing the jobs judge "done" on is the old listing plus whatever is already under
+the listing on which the jobs decide what is done is the old listing plus whatever is already under
 ``lake_base``, so calling a job twice with the same ``lake_base`` shows that a second run writes
 nothing.
 """

@@ -145,7 +145,7 @@ def lake_current_view(rows: DataFrame, objects: DataFrame | None = None,
                       roots: dict[str, str] | None = None) -> DataFrame:
     """One row set per dataset: its flat object's rows if it has one, else its partitions' rows.
 
-    Whether a dataset has a flat object is judged on the inventory (``objects``) when given,
+    Whether a dataset has a flat object is decided on the inventory (``objects``) when given,
     else on the rows themselves. The rows are scanned once: each is kept or dropped after a left
     join with the (small) set of datasets that have a flat object.
     """

@@ -22,7 +22,8 @@ def _data_root() -> Path:
 def spark():
     from locuslake.session import build_session
 
-    session = build_session("local[4]", "locuslake-tests", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session("local[4]", "locuslake-tests",
+                            {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

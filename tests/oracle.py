@@ -46,8 +46,8 @@ def as_multiset(rows, digits: int = 11) -> Counter:
 
 def assert_same(spark_df, tables_dir: str, sql: str, digits: int = 11, extra: dict | None = None):
     cols, expected = duckdb_rows(tables_dir, sql, extra)
-    got_rows = [tuple(r) for r in spark_df.select(*cols).collect()] if cols == spark_df.columns or set(cols) <= set(spark_df.columns) else None
-    assert got_rows is not None, f"columns differ: spark {spark_df.columns} sql {cols}"
+    assert set(cols) <= set(spark_df.columns), f"columns differ: spark {spark_df.columns} sql {cols}"
+    got_rows = [tuple(r) for r in spark_df.select(*cols).collect()]
     got, exp = as_multiset(got_rows, digits), as_multiset(expected, digits)
     if got != exp:
         extra_rows = list((got - exp).elements())[:5]

@@ -121,7 +121,7 @@ def test_inflation_matches_exact_median(spark):
         assert lam == pytest.approx(median(x) / 0.4549364, rel=1e-9)
 
 
-def test_normal_quantile_matches_reference_implementation(spark):
+def test_normal_quantile_matches_stdlib(spark):
     from locuslake.functions.stats import with_chi2_1df_isf, with_normal_quantile
     ps = [1e-300, 1e-20, 1e-8, 0.001, 0.02, 0.075, 0.3, 0.5, 0.7, 0.925, 0.99, 1 - 1e-12]
     df = spark.createDataFrame([(p,) for p in ps], "p double")
