@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locuslake.llm import archives, decontamination, extraction, mixing, quality, token_counts, toxicity
+from locuslake.llm import archives, decontamination, extraction, mixing, near_duplicates, quality, sanitising, token_counts, toxicity
+from locuslake.llm import repeated_text as repeated_text_operator
 from locuslake.llm.storage import written
 from locuslake.session import scratch_path
 
@@ -65,3 +66,26 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))
+
+
+def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes of each document that lie in 100-byte strings found earlier in the corpus."""
+    return repeated_text_operator.remove_repeats(_table(spark, tables, "documents")).drop("kept")
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    links = near_duplicates.link_documents(_table(spark, tables, "documents"), width=3, percent=90)
+    return links.select("doc_id", "n_shingles", "component_id")
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Places of personal data and of telling terms in each document."""
+    found = sanitising.personal_spans(_table(spark, tables, "documents"))
+
+    def listed(*spans: str) -> Column:
+        return F.array_join(F.transform(F.concat(*spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+              for kind in sanitising.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("base", "added").alias("spans"))
