@@ -197,36 +197,71 @@ def verified(pairs: DataFrame, rows: DataFrame, nodes: DataFrame, width: int, pe
     return written(both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a binary, b binary"), "links")
 
 
+def star_links(crowded: DataFrame, rows: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links of the sets that share a frequent shingle to the most typical of them."""
+    centres = crowded.groupBy("shingle").agg(F.max(F.struct("common", "node", "size")).alias("c")).select("shingle", "c.*")
+    pairs = (crowded.alias("x").join(centres.alias("y"), "shingle").where(_close("x", "y", percent))
+             .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).where("a <> b").distinct())
+    return verified(written(pairs, "star-pairs"), rows, nodes, width, percent)
+
+
+def _required(percent: int) -> Column:
+    """Common shingles that come early enough to be in both prefixes, if x and y have the similarity.
+
+    Their overlap follows from their sizes; the prefixes miss only a part of it.
+    """
+    overlap = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
+    return F.least("x.reach", "y.reach") + overlap
+
+
+def quiet_candidates(quiet: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share as many prefix shingles as they must, none of them frequent."""
+    pairs = quiet.alias("x").join(quiet.alias("y"), "shingle").where((F.col("x.node") > F.col("y.node")) & _close("x", "y", percent))
+    return (pairs.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+            .agg(F.count("*").alias("common"), F.max(_required(percent)).alias("required")).where("common >= required").select("a", "b"))
+
+
+def crowded_candidates(crowded: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs among sets with frequent shingles that are not in one component already.
+
+    Near copies of a text mostly have the same frequent shingles in their prefixes. Sets alike in these,
+    in size and in component are compared as one, and only promising groups are taken apart again. Two
+    groups that share r shingles meet at one that is not among the last r - 1 of either, the most frequent.
+    """
+    alike = (crowded.groupBy("node", "size", "reach").agg(F.sort_array(F.collect_list(F.struct("members", "shingle"))).alias("listed"))
+             .join(known, "node", "left").select("node", "size", "reach", "component", F.col("listed.shingle").alias("shingles"))
+             .withColumn("alike", F.xxhash64("shingles", "size", "reach", "component")))
+    alike = written(alike, "crowded-sets")
+    groups = written(alike.groupBy("alike").agg(*[F.first(c).alias(c) for c in ("shingles", "size", "reach", "component")]), "crowded-groups")
+    places = groups.select("alike", "size", "reach", "component", F.size("shingles").alias("listed"), F.posexplode("shingles").alias("place", "shingle"))
+    apart = ~F.coalesce(F.col("x.component") == F.col("y.component"), F.lit(False))
+    early = ((F.col("x.place") + _required(percent) <= F.col("x.listed")) & (F.col("y.place") + _required(percent) <= F.col("y.listed")))
+    meeting = (places.alias("x").join(places.alias("y"), "shingle")
+               .where((F.col("x.alike") >= F.col("y.alike")) & apart & early & _close("x", "y", percent))
+               .select(F.col("x.alike").alias("a"), F.col("y.alike").alias("b"), _required(percent).alias("required")).distinct())
+    lists = groups.select("alike", "shingles")
+    pairs = (meeting.join(lists.withColumnsRenamed({"alike": "a", "shingles": "left"}), "a")
+             .join(lists.withColumnsRenamed({"alike": "b", "shingles": "right"}), "b")
+             .where(F.size(F.array_intersect("left", "right")) >= F.col("required")).select("a", "b"))
+    members = alike.select("alike", "node")
+    return (pairs.join(members.withColumnsRenamed({"alike": "a", "node": "x"}), "a")
+            .join(members.withColumnsRenamed({"alike": "b", "node": "y"}), "b")
+            .where((F.col("a") != F.col("b")) | (F.col("x") > F.col("y")))
+            .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")))
+
+
 def find_links(rows: DataFrame, nodes: DataFrame, counts: Broadcast, width: int, percent: int) -> DataFrame:
     """Links (a, b) between nodes that connect all pairs of the wanted similarity."""
     index = written(prefix_index(rows, counts, width, percent), "shared-shingles")
-    crowded = index.where(F.col("members") > CROWDED)
-    links = written(index.select(F.col("node").alias("a"), F.col("node").alias("b")).where("false"), "links")
-    placed = crowded.withColumn("place", F.col("node")).withColumn("centre", F.lit(None).cast("binary"))
-    if not crowded.isEmpty():
-        centres = crowded.groupBy("shingle").agg(F.max(F.struct("common", "node", "size")).alias("c")).select("shingle", "c.*")
-        stars = (crowded.alias("x").join(centres.alias("y"), "shingle").where(_close("x", "y", percent))
-                 .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).where("a <> b").distinct())
-        links = verified(written(stars, "star-pairs"), rows, nodes, width, percent)
-        known = connected_components(links)
-        placed = (crowded.join(known, "node", "left").withColumn("place", F.coalesce("component", "node")).drop("component")
-                  .join(centres.select("shingle", F.col("node").alias("centre")), "shingle"))
-        placed = placed.join(known.select(F.col("node").alias("centre"), "component"), "centre", "left").withColumn(
-            "centre", F.coalesce("component", "centre")).drop("component")
-        placed = written(placed, "crowded-shingles")
+    # Whether a pair shares enough shingles is only known from all of them, frequent or not.
+    frequent = index.where(F.col("members") > CROWDED)
+    inside = frequent.select("node").distinct()
+    crowded = index.join(inside, "node", "left_semi")
+    stars = star_links(frequent, rows, nodes, width, percent)
     quiet = index.where(F.col("members") <= CROWDED)
-    pairs = (quiet.alias("x").join(quiet.alias("y"), "shingle").where((F.col("x.node") > F.col("y.node")) & _close("x", "y", percent)))
-    others = placed.where("place <> centre")
-    rest = (others.alias("x").join(placed.alias("y"), "shingle").where(
-        (F.col("x.place") != F.col("y.place")) & _close("x", "y", percent)
-        & ((F.col("y.place") == F.col("y.centre")) | (F.col("x.node") > F.col("y.node")))))
-    # If two sets have the similarity, this many of their common shingles come early enough in both.
-    overlap = F.ceil(percent * (F.col("x.size") + F.col("y.size")) / (100 + percent))
-    shared = [F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"),
-              (F.least("x.reach", "y.reach") + overlap).alias("required")]
-    candidates = (pairs.select(*shared).union(rest.select(*shared)).groupBy("a", "b")
-                  .agg(F.count("*").alias("common"), F.max("required").alias("required")).where("common >= required").select("a", "b"))
-    return links.union(verified(written(candidates, "candidate-pairs"), rows, nodes, width, percent))
+    pairs = quiet_candidates(quiet, percent)
+    others = crowded_candidates(crowded, connected_components(stars), percent)
+    return stars.union(verified(written(pairs.union(others).distinct(), "candidate-pairs"), rows, nodes, width, percent))
 
 
 def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
