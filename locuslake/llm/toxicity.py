@@ -28,7 +28,7 @@ MAX_GRADED = 200_000
 MAX_TERMS = 5_000
 MIN_TEXTS = 3
 MIN_EVIDENCE = 15.0
-RIDGE = 2e-5
+RIDGE = 1e-6
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -50,7 +50,7 @@ class OrdinalModel:
 
 
 def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int], grades: np.ndarray,
-                        ridge: float = RIDGE, steps: int = 1000, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+                        ridge: float = RIDGE, steps: int = 2000, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood weights and thresholds for 0/1 features given as (row, column) pairs.
 
     Adam steps on the log-likelihood of P(grade = k) = F(t[k+1] - score) - F(t[k] - score), with the
@@ -113,7 +113,7 @@ def fit_severity(documents: DataFrame, grades: DataFrame, key: str = "doc_id", t
     terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM.pattern), F.lit(0)))
     # Near copies share most lines: of the texts with the same two lowest line hashes one counts,
     # or else the ordinary words of a text copied often would look toxic.
-    lines = F.array_sort(F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), F.xxhash64)))
+    lines = F.array_sort(F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.xxhash64(line))))
     graded = (documents.select(F.col(key).alias("_key"), F.coalesce(terms, F.array()).alias("_terms"),
                                F.slice(lines, 1, 2).alias("_lines")).join(highest, "_key")
               .groupBy("_lines").agg(F.max(F.struct("_grade", "_terms")).alias("_text")))
