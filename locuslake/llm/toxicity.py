@@ -28,6 +28,7 @@ MAX_GRADED = 200_000
 MAX_TERMS = 5_000
 MIN_TEXTS = 3
 MIN_EVIDENCE = 15.0
+RELATIVE_EVIDENCE = 0.2
 RIDGE = 1e-6
 
 
@@ -54,8 +55,11 @@ def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, shape: tuple[int,
     """Maximum-likelihood weights and thresholds for 0/1 features given as (row, column) pairs.
 
     Adam steps on the log-likelihood of P(grade = k) = F(t[k+1] - score) - F(t[k] - score), with the
-    thresholds written as a first value and positive gaps, so that they stay in order.
+    thresholds written as a first value and positive gaps, so that they stay in order. The texts above
+    grade 0 have as much weight together as the others, so that rare grades are not missed.
     """
+    weight = np.where(grades > 0, (grades == 0).sum() / max(1, (grades > 0).sum()), 1.0)
+    weight /= weight.sum()
     count, size = shape
     top = int(grades.max())
     share = [np.clip((grades >= k).mean(), 1e-4, 1 - 1e-4) for k in range(1, top + 1)]
@@ -72,9 +76,9 @@ def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, shape: tuple[int,
         lower = _logistic(borders[grades] - score)
         chance = np.maximum(upper - lower, 1e-12)
         up, low = upper * (1 - upper) / chance, lower * (1 - lower) / chance
-        by_score = (low - up) / count
-        by_threshold = (np.bincount(np.minimum(grades, top - 1), np.where(grades < top, up, 0), top)
-                        - np.bincount(np.maximum(grades, 1) - 1, np.where(grades > 0, low, 0), top)) / count
+        by_score = (low - up) * weight
+        by_threshold = (np.bincount(np.minimum(grades, top - 1), np.where(grades < top, up * weight, 0), top)
+                        - np.bincount(np.maximum(grades, 1) - 1, np.where(grades > 0, low * weight, 0), top))
         tail = np.cumsum(by_threshold[::-1])[::-1]
         gradient = np.concatenate([np.bincount(columns, by_score[rows], size) - ridge * weights,
                                    tail[:1], tail[1:] * gaps])
@@ -121,8 +125,10 @@ def fit_severity(documents: DataFrame, grades: DataFrame, key: str = "doc_id", t
     seen = {r["_grade"]: r["count"] for r in graded.groupBy("_grade").count().collect()}
     if len(seen) < 2:
         return OrdinalModel({}, ())
-    chosen = [r["term"] for r in telling_terms(graded, sum(n for g, n in seen.items() if g > 0), seen.get(0, 0))
-              .orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
+    telling = (telling_terms(graded, sum(n for g, n in seen.items() if g > 0), seen.get(0, 0))
+               .orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
+    # Terms far less telling than the best owe their evidence to chance or to copies.
+    chosen = [r["term"] for r in telling if r["evidence"] >= RELATIVE_EVIDENCE * telling[0]["evidence"]]
     found = F.array_intersect("_terms", F.lit(chosen) if chosen else F.array().cast("array<string>"))
     rows = graded.select("_grade", found.alias("found")).toPandas()
     place = {term: i for i, term in enumerate(chosen)}
