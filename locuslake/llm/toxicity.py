@@ -4,8 +4,9 @@ A text's score is the sum of the weights of the toxic-sounding terms in it. The
 is at least k is logistic(score - threshold k): all thresholds share the weights and rise with k. The
 expected severity is the sum of these chances.
 
-Terms are runs of letters in lower case. The features are the terms that occur in clearly more of the
-graded texts above grade 0 than chance allows. A text without such terms, among them the null and the
+Terms are runs of letters in lower case, and the first five letters of longer ones, which also catch
+inflected and compound words. The features are the terms that occur in clearly more of the graded texts
+above grade 0 than chance allows. A text without such terms, among them the null and the
 empty text, has score 0. Grades with a null key or value are ignored; of several grades for a key the
 highest counts. Without grades, or with one grade only, severity is 0 throughout. Rows are scored one
 by one, repeated or not.
@@ -24,11 +25,12 @@ from locuslake.llm.storage import written
 from locuslake.llm.udfs import per_text
 
 TERM = regex.compile(r"\p{L}+")
+STEM = 5
 MAX_GRADED = 200_000
 MAX_TERMS = 5_000
 MIN_TEXTS = 3
 MIN_EVIDENCE = 15.0
-RELATIVE_EVIDENCE = 0.2
+RELATIVE_EVIDENCE = 0.1
 RIDGE = 1e-6
 
 
@@ -44,7 +46,8 @@ class OrdinalModel:
     thresholds: tuple[float, ...]
 
     def score(self, text: str) -> dict[str, float]:
-        found = set(TERM.findall(text.lower())) & self.weights.keys() if self.weights else ()
+        words = set(TERM.findall(text.lower())) if self.weights else set()
+        found = (words | {f"{word[:STEM]}*" for word in words if len(word) > STEM}) & self.weights.keys()
         chances = _logistic(sum(self.weights[t] for t in sorted(found)) - np.asarray(self.thresholds))
         return {"severity": float(chances.sum()), "toxic": bool(len(chances) and chances[0] >= 0.5),
                 "grade": int((chances >= 0.5).sum())}
@@ -114,7 +117,9 @@ def fit_severity(documents: DataFrame, grades: DataFrame, key: str = "doc_id", t
     highest = (grades.where(F.col(key).isNotNull() & F.col(grade).isNotNull())
                .groupBy(F.col(key).alias("_key")).agg(F.max(grade).cast("int").alias("_grade"))
                .orderBy(F.xxhash64("_key"), "_key").limit(max_graded))
-    terms = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM.pattern), F.lit(0)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM.pattern), F.lit(0)))
+    stems = F.transform(F.filter(words, lambda word: F.char_length(word) > STEM), lambda word: F.concat(F.substring(word, 1, STEM), F.lit("*")))
+    terms = F.array_distinct(F.concat(words, stems))
     # Near copies share most lines: of the texts with the same two lowest line hashes one counts,
     # or else the ordinary words of a text copied often would look toxic.
     lines = F.array_sort(F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.xxhash64(line))))
