@@ -61,7 +61,7 @@ def lake_dataset_status(work: DataFrame, inventory: DataFrame, expected=EXPECTED
     flat = inventory.where(F.col("layout") == "flat").select(*DS).distinct().withColumn("has_flat", F.lit(True))
     parts = (
         inventory.where(F.col("layout") == "partition").groupBy(*DS)
-        .agg(F.count(F.lit(1)).alias("n_partitions"))
+        .agg(F.countDistinct("chr").alias("n_partitions"))
     )
     complete = partition_completeness(inventory, expected).select(*DS, "complete")
     df = (

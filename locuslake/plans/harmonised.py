@@ -58,7 +58,7 @@ def ingest_rejects_table(spark: SparkSession, tables_dir: str, quarantine_dir: s
     target = quarantine_dir or scratch_path(spark, "quarantine")
     rejects = Q.rejected_rows(t.decode_stats, t.finngen_stats, t.ukb_stats, t.ukb_mapping)
     rejects.write.mode("overwrite").partitionBy("provider", "reason").parquet(target)
-    written = spark.read.parquet(target)
+    written = spark.read.schema(rejects.schema).parquet(target)
     return Q.reject_counts(written).select("provider", "dataset", "reason", "n_rows")
 
 

@@ -11,8 +11,9 @@ clash with data columns of the same name under Spark's case-insensitive resoluti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from locuslake.functions.naming import finngen_dataset, gz_file_name, ukb_dataset
 from locuslake.schema import (
@@ -25,23 +26,33 @@ from locuslake.schema import (
 WORK_COLUMNS = ["provider", "dataset", "file_name", "source", "ordinal"]
 
 
-def read_decode_manifest(spark: SparkSession, path: str, has_line_numbers: bool = False) -> DataFrame:
-    """deCODE manifest CSV (``urls``, ``filename``), read with a declared schema.
+def _read_by_header(spark: SparkSession, path: str, sep: str, schema: StructType, needed: tuple[str, ...]) -> DataFrame:
+    """A delimited file with its columns bound by header name, in the types of ``schema``.
 
-    Without a ``line_no`` column the position in the file becomes the ordinal.
+    The order of the columns and further columns do not matter. Declared columns that the file lacks
+    are null, ``line_no`` is then the position in the file, and a missing ``needed`` one is an error.
     """
-    if has_line_numbers:
-        schema = DECODE_MANIFEST_SCHEMA
-        return spark.read.schema(schema).option("header", True).csv(path)
-    schema = DECODE_MANIFEST_SCHEMA[1:]
-    df = spark.read.schema(schema).option("header", True).csv(path)
-    return df.withColumn("line_no", F.monotonically_increasing_id()).select("line_no", "urls", "filename")
+    lines = spark.read.option("header", True).option("sep", sep).csv(path)
+    missing = [name for name in needed if name not in lines.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+    def column(name: str) -> Column:
+        if name in lines.columns:
+            return F.col(f"`{name}`")
+        return F.monotonically_increasing_id() if name == "line_no" else F.lit(None)
+
+    return lines.select(*[column(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
+def read_decode_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """deCODE manifest CSV with at least ``urls`` and ``filename``."""
+    return _read_by_header(spark, path, ",", DECODE_MANIFEST_SCHEMA, ("urls", "filename"))
 
 
 def read_finngen_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """FinnGen manifest TSV, read with a declared schema and the file's own column order."""
-    schema = FINNGEN_MANIFEST_SCHEMA
-    return spark.read.schema(schema).option("header", True).option("sep", "\t").csv(path)
+    """FinnGen manifest TSV with at least ``path_https``."""
+    return _read_by_header(spark, path, "\t", FINNGEN_MANIFEST_SCHEMA, ("path_https",))
 
 
 def decode_work_list(manifest: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from locuslake.operators.harmonise import harmonise_ukb
 from locuslake.plans.ingest import ingest_ukb
 from locuslake.plans.lake_writes import read_partitions
 from locuslake.schema import CANONICAL_COLUMNS, DEFAULT_ROOTS, DEFAULT_UKB_PARENT
-from locuslake.sources.lake import list_lake
+from locuslake.sources.lake import PARTITION_READ_SCHEMA, list_lake
 
 
 def harmonise_ukb_stream(spark: SparkSession, stats_stream: DataFrame, mapping: DataFrame, lake_base: str,
@@ -41,7 +41,7 @@ def harmonise_ukb_stream(spark: SparkSession, stats_stream: DataFrame, mapping:
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
-    return spark.read.parquet(folder).select("dataset", *CANONICAL_COLUMNS)
+    return spark.read.schema(PARTITION_READ_SCHEMA).parquet(folder).select("dataset", *CANONICAL_COLUMNS)
 
 
 def ingest_ukb_stream(spark: SparkSession, catalog_stream: DataFrame, members: DataFrame, stats: DataFrame,
