@@ -30,6 +30,17 @@ FETCH_SCHEMA = StructType([
 CHUNK = 4 << 20
 
 
+def copy_stream(src, dst) -> int:
+    """Copy in blocks and return the size; a download that ends before its announced length fails."""
+    size = 0
+    while chunk := src.read(CHUNK):
+        dst.write(chunk)
+        size += len(chunk)
+    if unread := getattr(src, "length", None):  # HTTP responses count down what is still to come
+        raise EOFError(f"download cut short: {unread} bytes missing after {size}")
+    return size
+
+
 def fetch_files(files: DataFrame, landing: str, retries: int = 3, backoff: float = 0.5,
                 num_partitions: int | None = None) -> DataFrame:
     """Copy every file of ``files`` to ``landing``; one result row per file."""
@@ -47,14 +58,8 @@ def fetch_files(files: DataFrame, landing: str, retries: int = 3, backoff: float
                     try:
                         filesystem, path = R.filesystem_for(target)
                         filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                        size = 0
                         with R.open_location(location, retries=1) as src, filesystem.open_output_stream(path) as dst:
-                            while True:
-                                chunk = src.read(CHUNK)
-                                if not chunk:
-                                    break
-                                dst.write(chunk)
-                                size += len(chunk)
+                            size = copy_stream(src, dst)
                         error = None
                         break
                     except Exception as exc:  # retried, then reported for this file only

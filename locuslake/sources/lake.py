@@ -160,11 +160,12 @@ def lake_current_view(rows: DataFrame, objects: DataFrame | None = None,
 
 
 def read_lake_files(spark: SparkSession, base: str, roots: dict[str, str] | None = None) -> DataFrame:
-    """Rows of the Parquet files this library wrote under ``base`` as ``(path, canonical columns)``.
+    """Rows of all Parquet objects of the lake under ``base`` as ``(path, canonical columns)``.
 
     ``path`` is the logical object key, so the result can stand wherever ``lake_rows`` does.
     Partitions are read through Spark's partition discovery on ``chr=``/``dataset=`` folders, so
-    a filter on ``chr`` prunes whole folders.
+    a filter on ``chr`` prunes whole folders. Objects named after their dataset (``x.parquet``,
+    ``chr1/x.parquet``) are read with the column types they have and cast; ``file_name`` may be absent.
     """
     roots = roots or DEFAULT_ROOTS
     parts = []
@@ -179,6 +180,12 @@ def read_lake_files(spark: SparkSession, base: str, roots: dict[str, str] | None
             except AnalysisException:
                 continue
             parts.append(df.select(key().alias("path"), *CANONICAL_COLUMNS))
+        for pattern in ("*.parquet", "chr[0-9]*/*.parquet"):
+            try:
+                df = spark.read.parquet(f"{folder}/{pattern}")
+            except AnalysisException:
+                continue
+            parts.append(_named_objects(df, root))
     if not parts:
         return spark.createDataFrame([], LAKE_ROWS_SCHEMA)
     out = parts[0]
@@ -187,6 +194,15 @@ def read_lake_files(spark: SparkSession, base: str, roots: dict[str, str] | None
     return out
 
 
+def _named_objects(df: DataFrame, root: str) -> DataFrame:
+    """Rows of objects named after their dataset, with the object key taken from the file's place."""
+    place = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    key = F.regexp_extract(place, f"/({re.escape(root.rstrip('/'))}/(?:chr[0-9]+/)?[^/]+[.]parquet)$", 1)
+    columns = [F.lit(None).cast("string").alias(f.name) if f.name == "file_name" and f.name not in df.columns
+               else F.col(f.name).cast(f.dataType).alias(f.name) for f in CANONICAL_SCHEMA.fields]
+    return df.select(key.alias("path"), *columns).where("path <> ''")
+
+
 # Partition files carry no chr or dataset column; Spark takes both from the folder names.
 PARTITION_READ_SCHEMA = StructType(
     [f for f in CANONICAL_SCHEMA.fields if f.name != "chr"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from locuslake.functions.naming import finngen_dataset, gz_file_name
 from locuslake.operators.harmonise import harmonise_decode, harmonise_finngen, harmonise_ukb
 from locuslake.schema import DECODE_STATS_SCHEMA, FINNGEN_STATS_SCHEMA, UKB_MAPPING_SCHEMA, UKB_STATS_SCHEMA
-from locuslake.sources.delimited import read_decode_files
+from locuslake.sources.delimited import read_decode_files, whole_files
 from locuslake.sources.lake import scan_inventory
 
 U1, U2 = "https://x.example/p1.txt.gz", "https://x.example/p2.txt.gz"
@@ -134,6 +134,26 @@ def test_reader_isolates_bad_files(spark):
     assert good.where(F.col("Pos") == 1999).count() == 1
 
 
+def test_only_whole_files_are_kept(spark):
+    folder = Path(tempfile.mkdtemp(prefix="locuslake-test-files-"))
+    header = "Pos\tChrom\tName\trsids\teffectAllele\totherAllele\tBeta\tPval\tminus_log10_pval\tSE\tImpMAF\n"
+    row = "7\tchr1\tn\trs1\tA\tG\t0.1\t0.5\t0.3\t\t0.2\n"
+    _gz(folder / "good.gz", header + row)
+    _gz(folder / "empty.gz", header)
+    _gz(folder / "renamed.gz", header.replace("Beta", "BETA") + row)
+    # Breaks after the first parsed blocks, so rows come before the error.
+    _gz(folder / "late.gz", header + row * 400_000 + row.replace("7", "seven", 1))
+    names = ("good", "empty", "renamed", "late")
+    files = spark.createDataFrame([(n, str(folder / f"{n}.gz")) for n in names], "source string, location string")
+    rows = read_decode_files(files)
+    errors = {r.url: r._error for r in rows.where("_error IS NOT NULL").collect()}
+    assert set(errors) == {"renamed", "late"} and "Beta" in errors["renamed"]
+    assert rows.where("url = 'late' AND _error IS NULL").count() > 0
+    kept = whole_files(rows, "url")
+    assert "_error" not in kept.columns
+    assert [(r.url, r.Pos, r.Beta) for r in kept.collect()] == [("good", 7, 0.1)]
+
+
 def test_load_from_files_fails_unreadable_datasets_alone(spark):
     from locuslake.plans.ingest import ingest_decode
     from locuslake.schema import LAKE_OBJECTS_SCHEMA

@@ -5,6 +5,7 @@ The URLs and file contents are made up for the tests; no network or server is us
 
 from __future__ import annotations
 
+import http.client
 import io
 import tempfile
 from pathlib import Path
@@ -12,7 +13,7 @@ from pathlib import Path
 import pytest
 
 from locuslake.sources import readers as R
-from locuslake.sources.fetch import fetch_files
+from locuslake.sources.fetch import copy_stream, fetch_files
 
 
 def test_http_open_retries_then_succeeds():
@@ -36,6 +37,28 @@ def test_http_open_gives_up_after_retries():
         R.open_location("https://files.example.org/a.gz", retries=2, backoff=0.0, opener=down)
 
 
+class _Reply:
+    """Stands for the socket of a server's reply."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def makefile(self, mode):
+        return io.BytesIO(self.data)
+
+
+@pytest.mark.parametrize("announced", [7, 9])
+def test_download_cut_short_fails(announced):
+    response = http.client.HTTPResponse(_Reply(b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\npayload" % announced))
+    response.begin()
+    target = io.BytesIO()
+    if announced == 7:
+        assert copy_stream(response, target) == 7 and target.getvalue() == b"payload"
+    else:
+        with pytest.raises(EOFError, match="2 bytes missing"):
+            copy_stream(response, target)
+
+
 def test_fetch_copies_files_and_reports_failures(spark):
     folder = Path(tempfile.mkdtemp(prefix="locuslake-test-fetch-"))
     (folder / "a.gz").write_bytes(b"x" * 10_000)

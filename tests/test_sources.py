@@ -8,6 +8,8 @@ from __future__ import annotations
 import tempfile
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from locuslake.plans import loads
@@ -60,3 +62,18 @@ def test_reading_some_chromosomes_gives_their_partition_rows(spark, sf_small):
     expected = rows.where(F.col("path").rlike(r"^lake/[a-z0-9_]+/chr(1|6)/[^/]*\.parquet$"))
     assert got.count() == expected.count() > 0
     assert got.where(F.col("layout") != "partition").count() == 0
+
+
+def test_objects_named_after_their_dataset_are_read(spark):
+    from locuslake.schema import FINNGEN_COLUMNS
+
+    base = Path(tempfile.mkdtemp(prefix="locuslake-test-lake-"))
+    table = pa.table({c: pa.array([v]) for c, v in zip(FINNGEN_COLUMNS, ["rs1", 1, 5, "A", "G", 0.5, 0.1, 0.2, 0.3, 0.5])})
+    keys = {"lake/finngen_r10/a b+c%.parquet", "lake/finngen_r10/chr1/x.parquet", "lake/decode_soma/chr12/y.parquet"}
+    for key in keys | {"lake/finngen_r10/chrNone/x.parquet"}:
+        (base / key).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table, base / key)
+    rows = read_lake_files(spark, str(base))
+    assert {r.path for r in rows.collect()} == keys and rows.count() == len(keys)
+    assert {(r.SNP, r.chr, r.pos, r.file_name) for r in rows.collect()} == {("rs1", 1, 5, None)}
+    assert {r.path for r in list_lake(spark, str(base)).collect()} >= keys
