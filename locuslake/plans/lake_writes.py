@@ -11,8 +11,8 @@ Partitions are written by Spark's partitioned Parquet writer under
 
 The rows are rebalanced on the partition columns before the write: adaptive execution splits a
 large partition over several tasks (several files in one folder) and merges small ones, so a
-dataset holding a large share of the rows does not end up in one task. The job commit makes a
-write all-or-nothing, so a stopped run leaves no half-written partition to be mistaken for done.
+dataset holding a large share of the rows does not end up in one task. A run stopped
+before the job commit leaves nothing in the lake; the commit itself moves files into place one by one.
 """
 
 from __future__ import annotations

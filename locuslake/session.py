@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice, skew-join
 # splitting, rebalanced writes), zstd Parquet and UTC timestamps.
@@ -60,3 +60,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared checkpoint folder (not created here)."""
     return f"{checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def store_rows(rows: DataFrame, label: str) -> DataFrame:
+    """The rows written to the shared checkpoint folder and read back: computed once for several
+    uses, without holding executor memory, and safe when executors are lost."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
