@@ -5,9 +5,10 @@ is at least k is logistic(score - threshold k): all thresholds share the weights
 expected severity is the sum of these chances.
 
 Terms are runs of letters in lower case, and the first five letters of longer ones, which also catch
-inflected and compound words. The features are the terms that occur in clearly more of the graded texts
-above grade 0 than chance allows. A text without such terms, among them the null and the
-empty text, has score 0. Grades with a null key or value are ignored; of several grades for a key the
+inflected and compound words. The features are all terms that occur in clearly more of the graded texts
+above grade 0 than chance allows, however rare they are beside the commonest one; the ridge penalty keeps
+the weights of doubtful ones small. A text without such terms, among them the null and the empty text,
+has score 0. Grades with a null key or value are ignored; of several grades for a key the
 highest counts. Without grades, or with one grade only, severity is 0 throughout. Rows are scored one
 by one, repeated or not.
 """
@@ -17,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +29,8 @@ from locuslake.llm.udfs import per_text
 TERM = regex.compile(r"\p{L}+")
 STEM = 5
 MAX_GRADED = 200_000
-MAX_TERMS = 5_000
 MIN_TEXTS = 3
 MIN_EVIDENCE = 15.0
-RELATIVE_EVIDENCE = 0.1
 RIDGE = 1e-6
 
 
@@ -108,8 +108,8 @@ def telling_terms(graded: DataFrame, toxic: int, clean: int) -> DataFrame:
 
 
 def fit_severity(documents: DataFrame, grades: DataFrame, key: str = "doc_id", text: str = "text",
-                 grade: str = "toxic", max_graded: int = MAX_GRADED, max_terms: int = MAX_TERMS) -> OrdinalModel:
-    """Fit the model on at most ``max_graded`` graded texts and the ``max_terms`` most telling terms.
+                 grade: str = "toxic", max_graded: int = MAX_GRADED) -> OrdinalModel:
+    """Fit the model on at most ``max_graded`` graded texts and all telling terms in them.
 
     The texts are the first in the order of a hash of their key; of each, only the telling terms
     reach the driver. Grades that only tell toxic from clean are refined by ``refine_grades``.
@@ -126,23 +126,24 @@ def fit_severity(documents: DataFrame, grades: DataFrame, key: str = "doc_id", t
     graded = (documents.select(F.col(key).alias("_key"), F.coalesce(terms, F.array()).alias("_terms"),
                                F.slice(lines, 1, 2).alias("_lines")).join(highest, "_key")
               .groupBy("_lines").agg(F.max(F.struct("_grade", "_terms")).alias("_text")))
-    graded = written(graded.select("_text.*"), "graded-terms")
+    graded = written(graded.select(F.monotonically_increasing_id().alias("_row"), "_text.*"), "graded-terms")
     seen = {r["_grade"]: r["count"] for r in graded.groupBy("_grade").count().collect()}
     if len(seen) < 2:
         return OrdinalModel({}, ())
-    telling = (telling_terms(graded, sum(n for g, n in seen.items() if g > 0), seen.get(0, 0))
-               .orderBy(F.desc("evidence"), "term").limit(max_terms).collect())
-    # Terms far less telling than the best owe their evidence to chance or to copies.
-    chosen = [r["term"] for r in telling if r["evidence"] >= RELATIVE_EVIDENCE * telling[0]["evidence"]]
-    found = F.array_intersect("_terms", F.lit(chosen) if chosen else F.array().cast("array<string>"))
-    rows = graded.select("_grade", found.alias("found")).toPandas()
-    place = {term: i for i, term in enumerate(chosen)}
-    pairs = np.asarray([(i, place[t]) for i, terms in enumerate(rows["found"]) for t in terms], np.int64).reshape(-1, 2)
+    telling = telling_terms(graded, sum(n for g, n in seen.items() if g > 0), seen.get(0, 0))
+    telling = written(telling.select("term", F.monotonically_increasing_id().alias("number")), "toxic-terms")
+    chosen = telling.orderBy("term").toPandas()
+    rows = graded.select("_row", "_grade").orderBy("_row").toPandas()
+    found = (graded.select("_row", F.explode("_terms").alias("term")).join(telling, "term")
+             .select("_row", "number").toPandas())
+    pairs = np.stack([pd.Index(rows["_row"]).get_indexer(found["_row"]),
+                      pd.Index(chosen["number"]).get_indexer(found["number"])], axis=1)
+    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
     levels = np.searchsorted(sorted(seen), rows["_grade"].to_numpy())
     if levels.max() == 1:
         levels = refine_grades(levels, np.bincount(pairs[:, 0], minlength=len(rows)))
     weights, thresholds = fit_cumulative_link(pairs[:, 0], pairs[:, 1], (len(rows), len(chosen)), levels)
-    return OrdinalModel(dict(zip(chosen, weights.tolist())), tuple(thresholds.tolist()))
+    return OrdinalModel(dict(zip(chosen["term"], weights.tolist())), tuple(thresholds.tolist()))
 
 
 def refine_grades(toxic: np.ndarray, n_telling: np.ndarray) -> np.ndarray:

@@ -222,6 +222,15 @@ def test_severity_on_held_out_texts(spark, nothing):
     assert toxicity.fit_severity(nothing, labels).weights == {}
 
 
+def test_rare_toxic_terms_count_beside_a_common_one(spark):
+    rng = random.Random(6)  # "grr" and "zut" are stand-ins for insults, "zut" in a rarer language
+    words = {i: "zut" if i % 100 == 0 else "grr" if i % 5 == 0 else "" for i in range(1600)}
+    docs = stored(spark, [(i, f"{sentence(rng, 20)} {word}", "s", "", "") for i, word in words.items()], DOCUMENTS)
+    labels = spark.createDataFrame([(i, int(words[i] != "")) for i in range(1000)], "doc_id bigint, toxic int")
+    found = toxicity.severity_report(docs, toxicity.fit_severity(docs, labels)).where("doc_id >= 1000").collect()
+    assert all(r.toxic == (words[r.doc_id] != "") for r in found)
+
+
 def test_main_text_leaves_the_surroundings_out():
     html = """<html><head><title>t</title></head><body><nav><a href=x>menu</a></nav><div class="cookie-notice">Accept this long
         notice about cookies please</div><article><h1>Head &amp; line</h1><p>A long paragraph with <b>bold</b>
