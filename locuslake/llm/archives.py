@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locuslake.llm.storage import written
+from locuslake.llm.storage import numbered, written
 from locuslake.llm.udfs import per_text
 
 NO_CONTENT = gzip.compress(b"", mtime=0)
@@ -67,12 +67,10 @@ def record_member(row: dict) -> bytes:
 def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str = "url", html: str = "html") -> None:
     """Write a record for each page to a new folder of archives.
 
-    Record ids are ``urn:page:<key>:<row>``, where the row number tells pages with equal keys apart. It
-    comes from the place of the row in ``pages``, which must be a table read from storage.
+    Record ids are ``urn:page:<key>:<row>``, where the row number tells pages with equal keys apart.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html"),
-                        F.monotonically_increasing_id().alias("row"))
+    rows = numbered(pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.col(html).alias("html")), "numbered-pages")
     rows = rows.withColumn("digest", F.sha1(F.coalesce("html", F.lit(""))))
     name = F.concat_ws(":", F.lit("urn:page"), F.coalesce(F.col("key").cast("string"), F.lit("")), F.col("row").cast("string"))
     firsts = written(rows.groupBy("digest").agg(F.min(F.struct(F.col("key").isNull().alias("unkeyed"), "key", "row")).alias("first"),

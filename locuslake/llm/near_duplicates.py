@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.llm.components import connected_components
-from locuslake.llm.storage import written
+from locuslake.llm.storage import numbered, written
 
 # Lower case for A-Z, and one sign for every kind of ASCII white space.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
@@ -76,10 +76,8 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _numbered(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Key and text with the place of each row in the table, which tells rows with equal keys apart."""
-    return documents.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("bigint").alias("doc"),
-                            F.coalesce(text, F.lit("")).alias("text"))
+def _keyed(key: Column, text: Column) -> list[Column]:
+    return [key.cast("bigint").alias("doc"), F.coalesce(text, F.lit("")).alias("text")]
 
 
 def survey(rows: DataFrame, width: int) -> DataFrame:
@@ -265,13 +263,15 @@ def find_links(rows: DataFrame, nodes: DataFrame, counts: Broadcast, width: int,
 
 
 def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``row``, its place in the table, key, ``n_shingles``, ``component_id``, and ``first``,
-    which is true for one document of each component, the one with the smallest key.
+    """Per document: ``row``, a number that tells rows with equal keys apart, key, ``n_shingles``,
+    ``component_id``, and ``first``, which is true for one document of each component, the one with the
+    smallest key."""
+    return link_rows(numbered(documents.select(*_keyed(F.col(key), F.col(text))), "numbered-texts"), width, percent, key)
 
-    ``documents`` must be a table read from storage, so that rows keep their places when it is read again.
-    """
-    spark = documents.sparkSession
-    rows = _numbered(documents, key, text)
+
+def link_rows(rows: DataFrame, width: int, percent: int, key: str) -> DataFrame:
+    """The result of ``link_documents`` for stored rows of (row, doc, text)."""
+    spark = rows.sparkSession
     surveyed = written(survey(rows, width), "shingle-sets")
     counts = spark.sparkContext.broadcast(shingle_counts(surveyed))
     texts = surveyed.where("block IS NULL").drop("block", "counts")
@@ -289,7 +289,7 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, key:
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents, with all their columns, without those linked to one with a smaller key."""
-    kept = written(link_documents(documents, width, percent, key, text).where("first").select("row"), "kept-rows")
-    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
-                              F.monotonically_increasing_id().alias("row"))
+    packed = numbered(documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")), "numbered-documents")
+    rows = packed.select("row", *_keyed(F.col("document")[key], F.col("document")[text]))
+    kept = written(link_rows(rows, width, percent, key).where("first").select("row"), "kept-rows")
     return packed.join(kept, "row", "left_semi").select("document.*")

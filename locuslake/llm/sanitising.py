@@ -8,8 +8,7 @@ occurs only in documents that hold the entity. Terms above the threshold are gen
 all documents with that entity.
 
 Only DataFrame functions are used. Null texts are empty and have no spans. Copies of a context count once,
-so text that is merely repeated does not make its words telling. Rows are treated one by one; ``documents``
-must be a table read from storage, so that rows keep their places when it is read again.
+so text that is merely repeated does not make its words telling. Rows are treated one by one.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.llm.storage import written
+from locuslake.llm.storage import numbered, written
 
 # A run of name characters can hold only one address, so it is entered at its start or where the last
 # match ended. Possessive quantifiers keep long runs without a match from being tried again and again.
@@ -114,9 +113,10 @@ def with_spans(documents: DataFrame, text: str = "text", min_contexts: int = MIN
 
     ``document`` holds all columns of the row.
     """
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
-                            F.coalesce(text, F.lit("")).alias("text"))
-    found = rows.withColumn("spans", base_spans(F.col("text")))
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
+                              base_spans(F.coalesce(text, F.lit(""))).alias("spans"))
+    found = numbered(packed, "documents-with-spans").select(
+        "row", "document", F.coalesce(F.col("document")[text], F.lit("")).alias("text"), "spans")
     telling = written(disclosing_terms(found.select("row", "text", "spans"), min_contexts, min_disclosure), "telling-terms")
     holders = (found.select("row", F.explode("spans").alias("span"))
                .select("row", F.xxhash64("span.kind", F.lower("span.value")).alias("entity")).distinct()

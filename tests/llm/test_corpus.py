@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from locuslake.llm import (archives, decontamination, extraction, mixing, near_duplicates, quality, repeated_text,
-                           sanitising, toxicity)
+                           sanitising, storage, toxicity)
 from locuslake.llm.decision_lists import learn_decision_list
 from locuslake.session import scratch_path
 
@@ -191,6 +191,38 @@ def test_terms_that_give_an_entity_away_are_found(spark):
     assert all(added[i] == (["Quillfeather"] if i < 4 else []) for i in range(200))
 
 
+def test_rows_stay_together_when_files_are_split_anew(spark, monkeypatch):
+    """Each table is planned with another number of splits than the one before."""
+    rng = random.Random(8)
+    texts = [f"{sentence(rng, 40)} Quillfeather q@mail.example {sentence(rng, 40)}" for _ in range(6)] + [sentence(rng, 80) for _ in range(90)]
+    rows = [(i, text, "s", "", "") for i, text in enumerate(texts + texts[:48])]
+    rng.shuffle(rows)
+    path = scratch_path(spark, "test")
+    spark.createDataFrame(rows, DOCUMENTS).repartition(12).write.parquet(path)
+    docs, calls = spark.read.parquet(path), []
+
+    def resplit(session, label):
+        calls.append(label)
+        session.conf.set("spark.sql.files.minPartitionNum", (1, 12, 5)[len(calls) % 3])
+        return scratch_path(session, label)
+
+    monkeypatch.setattr(storage, "scratch_path", resplit)
+    try:
+        kept = near_duplicates.keep_one_of_each(docs)
+        resplit(spark, "")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(96))
+        spans = sanitising.personal_spans(docs)
+        resplit(spark, "")
+        assert {r.doc_id for r in spans.collect() if r.added} == {r[0] for r in rows if "Quillfeather" in r[1]}
+        archive = scratch_path(spark, "archive")
+        archives.write_archives(docs.withColumnsRenamed({"doc_id": "page_id", "source": "url", "text": "html"}), archive)
+        records = archives.read_archives(spark, archive).collect()
+        stored_ids = {r.record_id for r in records if r.record_type == "response"}
+        assert len(stored_ids) == 96 and {r.refers_to for r in records} - {None} <= stored_ids
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_decision_list_finds_the_rule_on_held_out_rows():
     rng = np.random.default_rng(3)
     values = {"a": rng.random(3000), "b": rng.random(3000)}
