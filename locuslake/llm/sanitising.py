@@ -1,14 +1,18 @@
 """Removal of personal data and of the terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern and checked. Each of
-them is a protected entity. Terms that stand near an entity in several different contexts may reveal it
-even where it is blanked out. How much they reveal is estimated from the corpus: the pointwise mutual
-information of term and entity, as a share of the information in the entity itself. It is 1 if the term
-occurs only in documents that hold the entity. Terms above the threshold are generalised to a mark in
-all documents with that entity.
-
-Only DataFrame functions are used. Null texts are empty and have no spans. Copies of a context count once,
-so text that is merely repeated does not make its words telling. Rows are treated one by one.
+them is a protected entity, and so is the group it belongs to: the mail domain, the network, the card's
+issuer or the phone numbers that differ in the last four digits only. Most single values are too rare to
+learn from, their groups less so.
+
+Terms that occur in the same documents as an entity may reveal it even where it is blanked out. How much
+they reveal is estimated from the corpus: the pointwise mutual information of term and entity, as a share
+of the information in the entity itself. It is 1 if the term occurs only in documents that hold the
+entity. Terms above the threshold are generalised to a mark in all documents with that entity, if they
+meet it in more documents than chance explains.
+
+Only DataFrame functions are used. Null texts are empty and have no spans. Equal texts count once, so
+copies of a document do not make its words telling. Rows are treated one by one.
 """
 
 from __future__ import annotations
@@ -33,10 +37,10 @@ PATTERNS = {
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 WORD = r"[\p{L}\p{N}]+"
-NEAR_CHARS = 100
-NEAR_WORDS = 5
-MIN_CONTEXTS = 3
+MIN_TEXTS = 3
 MIN_DISCLOSURE = 0.9
+# Least surprise, in nats, that all common documents of a term and an entity are chance: one in three million.
+MIN_EVIDENCE = 15.0
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -73,41 +77,43 @@ def base_spans(text: Column) -> Column:
         .otherwise(none) for kind, pattern in PATTERNS.items()])
 
 
-def _contexts(found: DataFrame) -> DataFrame:
-    """A row for each entity in a document and each term near it."""
-    spans = found.where(F.size("spans") > 0).select("row", "text", F.explode("spans").alias("span"))
-    before = F.expr(f"substring(text, greatest(span.start - {NEAR_CHARS}, 0) + 1, least(span.start, {NEAR_CHARS}))")
-    after = F.expr(f"substring(text, span.end + 1, {NEAR_CHARS})")
+def _entities(spans: Column) -> Column:
+    """Hashes of the values in the spans and of the groups they belong to."""
+    def group(span: Column) -> Column:
+        value, digits = F.lower(span["value"]), F.regexp_replace(span["value"], "[^0-9]", "")
+        return (F.when(span["kind"] == "email", F.substring_index(value, "@", -1))
+                .when(span["kind"] == "ip", F.substring_index(value, ".", 3))
+                .when(span["kind"] == "card", F.substring(digits, 1, 6))
+                .otherwise(F.regexp_replace(digits, "[0-9]{4}$", "")))
 
-    def words(part: Column) -> Column:
-        return F.regexp_extract_all(F.lower(part), F.lit(WORD), F.lit(0))
+    return F.array_distinct(F.concat(F.transform(spans, lambda s: F.xxhash64(s["kind"], F.lower(s["value"]))),
+                                     F.transform(spans, lambda s: F.xxhash64(F.lit("group"), s["kind"], group(s)))))
 
-    near = F.concat(F.reverse(F.slice(F.reverse(words(before)), 1, NEAR_WORDS)), F.slice(words(after), 1, NEAR_WORDS))
-    entity = F.xxhash64("span.kind", F.lower("span.value"))
-    terms = F.filter(F.array_distinct("near"), lambda word: F.char_length(word) > 2)
-    return (spans.select("row", entity.alias("entity"), near.alias("near"))
-            .select("row", "entity", F.xxhash64("near").alias("context"), F.explode(terms).alias("term")))
 
-
-def disclosing_terms(found: DataFrame, min_contexts: int = MIN_CONTEXTS, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
+def disclosing_terms(found: DataFrame, min_texts: int = MIN_TEXTS, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """(entity, term) pairs where the term gives the entity away; from rows of (row, text, spans)."""
-    contexts = written(_contexts(found), "entity-contexts")
-    pairs = (contexts.select("entity", "term", "context").distinct().groupBy("entity", "term").agg(F.count("*").alias("contexts"))
-             .where(F.col("contexts") >= min_contexts))
-    together = contexts.select("entity", "term", "row").distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    entities = contexts.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    candidates = written(pairs.join(together, ["entity", "term"]).join(entities, "entity"), "telling-candidates")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    with_term = (found.select(F.explode(words).alias("term")).join(candidates.select("term").distinct(), "term")
-                 .groupBy("term").agg(F.count("*").alias("with_term")))
-    total = found.agg(F.count("*").alias("total"))
+    # One row for each different text.
+    texts = written(found.groupBy(F.xxhash64("text").alias("digest")).agg(F.min("row").alias("row")).select("row"), "different-texts")
+    different = found.join(texts, "row", "left_semi")
+    holders = written(different.where(F.size("spans") > 0).select("row", F.explode(_entities(F.col("spans"))).alias("entity")), "entity-texts")
+    total = texts.agg(F.count("*").alias("total"))
+    # Rarer entities cannot reach the support, so their terms need not be counted.
+    entities = holders.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= min_texts)
+    listed = holders.join(entities, "entity").groupBy("row").agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
+    terms = F.filter(words, lambda word: F.char_length(word) > 2)
+    pairs = (different.where(F.size("spans") > 0).join(listed, "row").select("entities", F.explode(terms).alias("term"))
+             .select("term", F.explode("entities").alias("e")).groupBy("term", "e.entity", "e.with_entity").agg(F.count("*").alias("together")))
     information = F.log(F.col("total") / F.col("with_entity"))
+    candidates = written(pairs.join(F.broadcast(total)).where(
+        (F.col("together") >= min_texts) & (F.col("together") * information >= MIN_EVIDENCE)), "telling-candidates")
+    with_term = (different.select(F.explode(words).alias("term")).join(candidates.select("term").distinct(), "term")
+                 .groupBy("term").agg(F.count("*").alias("with_term")))
     mutual = F.log(F.col("total") * F.col("together") / (F.col("with_term") * F.col("with_entity")))
-    return (candidates.join(with_term, "term").join(F.broadcast(total)).where(information > 0)
-            .where(mutual >= min_disclosure * information).select("entity", "term"))
+    return candidates.join(with_term, "term").where(mutual >= min_disclosure * information).select("entity", "term")
 
 
-def with_spans(documents: DataFrame, text: str = "text", min_contexts: int = MIN_CONTEXTS,
+def with_spans(documents: DataFrame, text: str = "text", min_texts: int = MIN_TEXTS,
                min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """(row, document, text, spans, terms): checked matches and, as a pattern, the terms to generalise.
 
@@ -117,9 +123,8 @@ def with_spans(documents: DataFrame, text: str = "text", min_contexts: int = MIN
                               base_spans(F.coalesce(text, F.lit(""))).alias("spans"))
     found = numbered(packed, "documents-with-spans").select(
         "row", "document", F.coalesce(F.col("document")[text], F.lit("")).alias("text"), "spans")
-    telling = written(disclosing_terms(found.select("row", "text", "spans"), min_contexts, min_disclosure), "telling-terms")
-    holders = (found.select("row", F.explode("spans").alias("span"))
-               .select("row", F.xxhash64("span.kind", F.lower("span.value")).alias("entity")).distinct()
+    telling = written(disclosing_terms(found.select("row", "text", "spans"), min_texts, min_disclosure), "telling-terms")
+    holders = (found.where(F.size("spans") > 0).select("row", F.explode(_entities(F.col("spans"))).alias("entity"))
                .join(telling, "entity").groupBy("row").agg(F.sort_array(F.collect_set("term")).alias("terms")))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     return found.join(written(holders.select("row", pattern.alias("terms")), "telling-rows"), "row", "left")

@@ -191,6 +191,17 @@ def test_terms_that_give_an_entity_away_are_found(spark):
     assert all(added[i] == (["Quillfeather"] if i < 4 else []) for i in range(200))
 
 
+def test_names_in_fixed_signatures_and_far_from_the_address_are_found(spark):
+    rng = random.Random(5)  # invented names and addresses
+    texts = [f"{sentence(rng, 30)}\nOrla Quill, orla@one.example" for _ in range(6)]
+    texts += [f"Tamsin {sentence(rng, 30)} t{i}@two.example {sentence(rng, 9)}" for i in range(6)]
+    texts += [f"{sentence(rng, 30)} copied Brannock b@three.example"] * 6 + [sentence(rng, 40) for _ in range(300)]
+    docs = stored(spark, [(i, text, "s", "", "") for i, text in enumerate(texts)], DOCUMENTS)
+    added = {r.doc_id: [s.value for s in r.added] for r in sanitising.personal_spans(docs).collect()}
+    expected = [["Orla", "Quill"]] * 6 + [["Tamsin"]] * 6 + [[]] * 306
+    assert [added[i] for i in range(len(texts))] == expected
+
+
 def test_rows_stay_together_when_files_are_split_anew(spark, monkeypatch):
     """Each table is planned with another number of splits than the one before."""
     rng = random.Random(8)
