@@ -6,7 +6,8 @@ separator is a gzip member without content, which decompresses to nothing.
 
 The reader checks each member (checksum) and record (version line, length, closing line breaks, payload
 digest). After a failed check it searches for the next gzip signature or version line that holds a valid
-record and goes on from there; the bytes between are reported as a gap.
+record and goes on from there; the bytes between are reported as a gap. It does the same inside a member
+that holds several records, and keeps those that come before a damaged or missing part of the member.
 
 A null page is an empty payload. Of equal payloads the one with the smallest key is stored and the others
 refer to it; null keys come last, and of rows that share the key one is stored. An empty table makes an
@@ -33,6 +34,7 @@ from locuslake.llm.udfs import per_text
 NO_CONTENT = gzip.compress(b"", mtime=0)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NEXT_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+NEXT_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 CHUNK = 1 << 16
 RECORD_SCHEMA = ("path string, offset bigint, length bigint, problem string, record_type string, record_id string, "
                  "refers_to string, url string, payload_bytes bigint, payload_digest string, payload binary")
@@ -84,17 +86,21 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
      .write.option("encoding", "ISO-8859-1").option("lineSep", NO_CONTENT.decode("latin-1")).text(path))
 
 
-def _member(data: memoryview, start: int) -> tuple[bytes, int] | None:
-    """Content and end of the gzip member at ``start``, or None if it is damaged."""
+def _member(data: memoryview, start: int) -> tuple[bytes, int | None]:
+    """Content of the gzip member at ``start`` and its end; if it is damaged, what comes before the damage and None."""
     inflate, at, parts = zlib.decompressobj(31), start, []
-    try:
-        while not inflate.eof:
-            if at >= len(data):
-                return None
-            parts.append(inflate.decompress(data[at:at + CHUNK]))
-            at += CHUNK
-    except zlib.error:
-        return None
+    step = CHUNK
+    while not inflate.eof:
+        if at >= len(data):
+            return b"".join(parts), None
+        before = inflate.copy() if step > 1 else None
+        try:
+            parts.append(inflate.decompress(data[at:at + step]))
+            at += step
+        except zlib.error:
+            if before is None:
+                return b"".join(parts), None
+            inflate, step = before, max(1, step // 16)  # closer to the damage
     return b"".join(parts), min(at, len(data)) - len(inflate.unused_data)
 
 
@@ -130,41 +136,66 @@ def _record(data: bytes | memoryview, start: int) -> tuple[dict, int] | None:
             "payload": None if kind == "revisit" else payload}, block_start + int(length) + 4
 
 
-def _records_at(data: memoryview, start: int) -> tuple[list[dict], int] | None:
-    """All records of the member, or the one plain record, at ``start``; and where it ends."""
-    if data[start:start + 2] != b"\x1f\x8b":
-        found = _record(data, start)
-        return found and ([found[0]], found[1])
-    member = _member(data, start)
-    if member is None:
-        return None
-    content, end = member
-    records, at = [], 0
+def _member_rows(content: bytes) -> list[dict]:
+    """Records inside a member in order; a row with a ``problem`` stands for content between them."""
+    rows, at, gap = [], 0, None
     while at < len(content):
         found = _record(content, at)
         if found is None:
-            return None
-        records.append(found[0])
+            gap = at if gap is None else gap
+            following = NEXT_VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+            continue
+        if gap is not None:
+            rows.append({"problem": f"no valid record in bytes {gap} to {at} of the member's content"})
+            gap = None
+        rows.append(found[0])
         at = found[1]
-    return records, end
+    if gap is not None:
+        rows.append({"problem": f"no valid record in bytes {gap} to {at} of the member's content"})
+    return rows
+
+
+def _records_at(data: memoryview, start: int) -> tuple[list[dict], int | None] | None:
+    """All records of the member, or the one plain record, at ``start``; and where it ends, if that is known."""
+    if data[start:start + 2] != b"\x1f\x8b":
+        found = _record(data, start)
+        return found and ([found[0]], found[1])
+    content, end = _member(data, start)
+    rows = _member_rows(content)
+    if content and all("problem" in row for row in rows) or end is None and not rows:
+        return None
+    return rows, end
 
 
 def salvage(content: bytes) -> Iterator[dict]:
-    """Records of an archive in order; a row with a ``problem`` stands for bytes that hold none."""
+    """Records of an archive in order; a row with a ``problem`` stands for bytes that hold none.
+
+    Offset and length are those of the gzip member or plain record in the archive. Of a damaged member,
+    the records before the damage are kept, and it ends where the next member or record is found.
+    Damage may be noticed late, so of these records only those with a payload digest are sure to be intact.
+    """
     data, at, gap = memoryview(content), 0, None
+
+    def after(place: int) -> int:
+        following = NEXT_START.search(content, place + 1)
+        return following.start() if following else len(data)
+
     while at < len(data):
         found = _records_at(data, at)
         if found is None:
             gap = at if gap is None else gap
-            following = NEXT_START.search(content, at + 1)
-            at = following.start() if following else len(data)
+            at = after(at)
             continue
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "problem": "no valid record"}
             gap = None
         records, end = found
+        damaged, end = end is None, after(at) if end is None else end
         for record in records:
             yield {"offset": at, "length": end - at, **record}
+        if damaged:
+            yield {"offset": at, "length": end - at, "problem": "the gzip member is damaged after these records"}
         at = end
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "problem": "no valid record"}

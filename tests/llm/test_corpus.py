@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
 
@@ -167,6 +168,26 @@ def test_archives_survive_damage(spark):
     assert [r.get("payload") for r in archives.salvage(plain + b"??" + plain)] == [b"ok", None, b"ok"]
 
 
+def test_records_around_damage_in_one_gzip_member_are_kept():
+    rng = random.Random(9)
+    payloads = [rng.randbytes(3000).hex().encode() for _ in range(40)]
+    records = [b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(p), p) for p in payloads]
+
+    def kept(archive):
+        return [r["payload"] for r in archives.salvage(archive) if "problem" not in r]
+
+    # Deliberately corrupted: one record's length, a download that was cut, and zeros in the compressed bytes.
+    broken = [r.replace(b"Length: 6", b"Length: 7") if i == 5 else r for i, r in enumerate(records)]
+    assert kept(gzip.compress(b"".join(broken))) == payloads[:5] + payloads[6:]
+    whole = gzip.compress(b"".join(records))
+    assert kept(whole[:len(whole) // 2]) == payloads[:len(kept(whole[:len(whole) // 2]))]
+    assert 18 <= len(kept(whole[:len(whole) // 2])) <= 20
+    zeros = bytearray(whole)
+    zeros[len(whole) // 2:len(whole) // 2 + 2000] = bytes(2000)
+    found = kept(bytes(zeros) + gzip.compress(records[0]))
+    assert found[:18] == payloads[:18] and found[-1] == payloads[0]
+
+
 def test_personal_data_matches_the_plain_patterns(spark, nothing):
     # Invented addresses and numbers; the card numbers only have a valid check digit.
     texts = ["é a.b+c@x-y.example.org, 10.0.0.255 or 10.0.0.256", "4111 1111-1111 1111 and 4111 1111 1111 1112", None, "",
