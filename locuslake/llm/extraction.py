@@ -7,7 +7,8 @@ article or main element, else the nearest container), and each region whose text
 kept whole, so that short paragraphs between long ones stay.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-never become lines; they are known by their element, role or class. Character references are decoded,
+never become lines; they are known by their element or role. Words in a class or id are a hint only: layout
+wrappers have such names too, so an element that holds an article or most of the page's text stays. Character references are decoded,
 white space within a block becomes one space, and blocks are joined by line breaks. A null or empty page
 and a page without content give the empty text. Pages are read one by one, repeated or not.
 """
@@ -40,6 +41,8 @@ ASIDE_WORDS = frozenset(
     "promoted related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar".split())
 SMOOTHING = 1.0
 
+Hints = tuple[int, ...]  # numbers of the open elements that are named like surroundings
+
 
 @dataclass
 class Line:
@@ -54,32 +57,54 @@ class LineReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int, bool]] = []  # element, hidden, region, inside an article
-        self.parts: list[str] = []
+        self.found: list[tuple[list[tuple[str, Hints]], int, int, bool]] = []  # parts, tags, region, inside an article
+        self.open: list[tuple[str, bool, int, bool, Hints]] = []  # element, hidden, region, inside an article, hints
+        self.parts: list[tuple[str, Hints]] = []
+        self.hints = 0
+        self.wrappers: set[int] = set()
         self.tags = 0
         self.regions = 0
 
-    def _state(self) -> tuple[str, bool, int, bool]:
-        return self.open[-1] if self.open else ("", False, 0, False)
+    def _state(self) -> tuple[str, bool, int, bool, Hints]:
+        return self.open[-1] if self.open else ("", False, 0, False, ())
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            _, _, region, in_article = self._state()
-            self.lines.append(Line(text, self.tags, region, in_article))
+        if self.parts:
+            _, _, region, in_article, _ = self._state()
+            self.found.append((self.parts, self.tags, region, in_article))
         self.parts, self.tags = [], 0
 
+    def lines(self) -> list[Line]:
+        """The lines without the text of elements whose names mark them as surroundings."""
+        size: dict[int, int] = defaultdict(int)
+        total = 0
+        for parts, *_ in self.found:
+            for text, hints in parts:
+                length = len("".join(text.split()))
+                total += length
+                for hint in hints:
+                    size[hint] += length
+        shown = self.wrappers | {hint for hint, length in size.items() if 2 * length > total}
+        lines = []
+        for parts, *place in self.found:
+            text = " ".join("".join(text for text, hints in parts if shown.issuperset(hints)).split())
+            if text:
+                lines.append(Line(text, *place))
+        return lines
+
     def _surrounds(self, tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
         if tag in ASIDES or tag == "header" and not in_article:
             return True
         if tag in ("html", "body", "main"):
             return False
         style = (attributes.get("style") or "").replace(" ", "").lower()
+        return ("hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
+                or (attributes.get("role") or "").lower() in ASIDE_ROLES)
+
+    def _named_aside(self, tag: str, attributes: dict[str, str | None]) -> bool:
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
-        return ("hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
-                or (attributes.get("role") or "").lower() in ASIDE_ROLES or not ASIDE_WORDS.isdisjoint(words))
+        return tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(words)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE and tag not in VOID and tag != "td" and tag != "th" or tag == "hr":
@@ -89,16 +114,22 @@ class LineReader(HTMLParser):
             self.end_line()
         self.tags += 1
         if tag in VOID or tag in ("td", "th"):
-            self.parts.append(" ")
+            self.parts.append((" ", ()))
             return
-        _, hidden, region, in_article = self._state()
+        _, hidden, region, in_article, hints = self._state()
         aside = self._surrounds(tag, dict(attrs), in_article)
-        if tag in INLINE and not aside:
+        named = self._named_aside(tag, dict(attrs))
+        if tag in INLINE and not aside and not named:
             return
+        if named:
+            self.hints += 1
+            hints = (*hints, self.hints)
+        elif tag in ARTICLES and not hidden and not aside:
+            self.wrappers.update(hints)
         if tag in ARTICLES and not in_article or not in_article and tag not in INLINE | PARAGRAPHS:
             self.regions += 1
             region = self.regions
-        self.open.append((tag, hidden or aside, region, in_article or tag in ARTICLES))
+        self.open.append((tag, hidden or aside, region, in_article or tag in ARTICLES, hints))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in ("td", "th"):
@@ -112,8 +143,9 @@ class LineReader(HTMLParser):
                 break  # a stray end tag closes nothing further out
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[1]:
-            self.parts.append(data)
+        _, hidden, _, _, hints = self._state()
+        if not hidden:
+            self.parts.append((data, hints))
 
     def close(self) -> None:
         super().close()
@@ -124,7 +156,7 @@ def read_lines(html: str) -> list[Line]:
     reader = LineReader()
     reader.feed(html)
     reader.close()
-    return reader.lines
+    return reader.lines()
 
 
 def smooth(values: list[float], width: float = SMOOTHING) -> list[float]:

@@ -302,3 +302,13 @@ def test_main_text_leaves_the_surroundings_out():
         <form>Name</form><script>var a = "<p>no</p>";</script><footer>Imprint</footer>"""
     assert extraction.main_text(html) == "Head & line\nA long paragraph with bold words in it.\nShort."
     assert extraction.main_text("") == extraction.main_text("<nav>only a menu") == ""
+
+
+def test_layout_wrappers_named_after_a_sidebar_keep_their_article():
+    text = "A long paragraph of the article, with many words in it and no links at all."
+    side = '<div class="sidebar"><p>Other things to read</p></div>'
+    for inside in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+        for name in ("content-sidebar-wrap", "page has-sidebar"):
+            assert extraction.main_text(f'<body><div class="{name}">{inside}{side}</div></body>') == text
+    comments = '<div id="comments"><article class="comment"><p>A reader</p></article></div>'
+    assert extraction.main_text(f"<article><p>{text}</p></article>{comments}") == text
