@@ -20,10 +20,9 @@ def one_edit(a: str, b: str) -> bool:
     return a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
-@pytest.mark.parametrize("list_words, queries", [(1 << 15, 1 << 13), (5, 2)])
-def test_variants_match_all_pairs(spark, monkeypatch, list_words, queries):
+@pytest.mark.parametrize("list_words", [1 << 15, 5])
+def test_variants_match_all_pairs(spark, monkeypatch, list_words):
     monkeypatch.setattr(spelling, "LIST_WORDS", list_words)
-    monkeypatch.setattr(spelling, "QUERIES", queries)
     rng = random.Random(3)
     words = ["".join(rng.choices("abÀé", k=rng.randint(4, 8))) for _ in range(300)] + ["x" * 3000, "x" * 3001]
     texts = [" ".join(rng.choices(words, [1 + i % 40 for i in range(302)], k=900)) + ", Letters1LETTERS" for _ in range(9)]
