@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locuslake.llm import archives, decontamination, extraction, mixing, near_duplicates, quality, sanitising, token_counts, toxicity
+from locuslake.llm import (archives, decontamination, extraction, mixing, near_copies, near_duplicates, quality, sanitising,
+                           token_counts, toxicity)
 from locuslake.llm import repeated_text as repeated_text_operator
 from locuslake.llm.storage import written
 from locuslake.session import scratch_path
@@ -79,6 +80,11 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return links.select("doc_id", "n_shingles", "component_id")
 
 
+def near_copies_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of documents that share four fifths of their four-word shingles, and which one stays."""
+    return near_copies.link_copies(_table(spark, tables, "documents"), width=4, percent=80)
+
+
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Places of personal data and of telling terms in each document."""
     found = sanitising.personal_spans(_table(spark, tables, "documents"))
