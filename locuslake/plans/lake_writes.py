@@ -1,18 +1,14 @@
 """Writing the lake: chromosome partitions and flat dataset objects, and reading them back.
 
-Partitions are written by Spark's partitioned Parquet writer under
-``<folder>/chr=<N>/dataset=<d>/``. Two write modes cover the provider rules:
-
-* ``replace=True``: dynamic partition overwrite, so exactly the (chr, dataset) partitions present
-  in the new rows are replaced and every other partition of the folder is left alone (a static
-  overwrite would clear the folder);
-* ``replace=False``: append; callers first remove rows of partitions that already exist, so an
-  existing partition is never touched.
+Partitions are written by Spark's partitioned Parquet writer under ``<folder>/chr=<N>/dataset=<d>/``, flat
+objects under ``<folder>/dataset=<d>/``. A write replaces exactly the objects that its rows belong to and
+leaves all others alone (dynamic partition overwrite). To keep existing partitions, callers remove their
+rows first.
 
 The rows are rebalanced on the partition columns before the write: adaptive execution splits a
-large partition over several tasks (several files in one folder) and merges small ones, so a
-dataset holding a large share of the rows does not end up in one task. A run stopped
-before the job commit leaves nothing in the lake; the commit itself moves files into place one by one.
+large object over several tasks (several files in one folder) and merges small ones, so a
+dataset holding a large share of the rows does not end up in one task. The commit moves files into place
+one by one; :mod:`locuslake.plans.ledger` tells what a stopped run left behind.
 """
 
 from __future__ import annotations
@@ -27,26 +23,19 @@ from pyspark.sql.types import StructType
 from locuslake.sources.lake import FLAT_READ_SCHEMA, PARTITION_READ_SCHEMA, classify_paths
 
 
-def write_partitions(rows: DataFrame, folder: str, replace: bool) -> None:
+def _replace_objects(rows: DataFrame, folder: str, *columns: str) -> None:
+    (rows.hint("rebalance", *columns).write.partitionBy(*columns).option("compression", "zstd")
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder))
+
+
+def write_partitions(rows: DataFrame, folder: str) -> None:
     """Write canonical rows with ``dataset`` as Parquet partitioned by ``chr`` and ``dataset``."""
-    writer = (
-        rows.where(F.col("chr").isNotNull())
-        .hint("rebalance", "chr", "dataset")
-        .write.partitionBy("chr", "dataset")
-        .option("compression", "zstd")
-    )
-    if replace:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
-    else:
-        writer.mode("append").parquet(folder)
+    _replace_objects(rows.where(F.col("chr").isNotNull()), folder, "chr", "dataset")
 
 
 def write_flat(rows: DataFrame, folder: str) -> None:
-    """Write one flat Parquet object per dataset under ``<folder>/dataset=<d>/``.
-
-    All rows of a dataset go to one task, so each dataset folder holds one file.
-    """
-    rows.repartition("dataset").write.partitionBy("dataset").mode("append").option("compression", "zstd").parquet(folder)
+    """Write one flat object per dataset: the files under ``<folder>/dataset=<d>/``."""
+    _replace_objects(rows, folder, "dataset")
 
 
 def snapshot_inventory(spark: SparkSession, objects: DataFrame, lake_base: str,

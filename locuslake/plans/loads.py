@@ -103,6 +103,16 @@ def ingest_status_report_table(spark: SparkSession, tables_dir: str) -> DataFram
     return ingest_all_providers_run(spark, tables_dir).status
 
 
+def ingest_second_run_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dataset: rows that a first load of all providers writes, and rows that a second one adds (none)."""
+    base = scratch_path(spark, "lake")
+    first = ingest_all_providers_run(spark, tables_dir, lake_base=base).status
+    second = ingest_all_providers_run(spark, tables_dir, lake_base=base).written
+    again = second.groupBy("provider", "dataset").agg(F.count("*").alias("rows_second"))
+    return first.join(again, ["provider", "dataset"], "left").select(
+        "provider", "dataset", F.col("rows_written").alias("rows_first"), F.coalesce("rows_second", F.lit(0)).alias("rows_second"))
+
+
 def migrate_flat_decode_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the deCODE migration writes into absent partitions."""
     t = Tables(spark, tables_dir)

@@ -16,6 +16,10 @@ from locuslake.operators.lake_analytics import genomic_inflation
 from locuslake.plans import loads as LD
 from locuslake.plans import migrate as M
 from locuslake.plans.lake_reports import partition_completeness_table
+from locuslake.plans.lake_writes import read_partitions, write_partitions
+from locuslake.plans.ledger import start_writing
+from locuslake.schema import DEFAULT_ROOTS
+from locuslake.sources.lake import PARTITION_READ_SCHEMA
 from locuslake.sources.tables import Tables
 
 
@@ -36,16 +40,32 @@ def test_second_ukb_and_finngen_runs_write_nothing(spark, sf_small):
     assert {r.status for r in again.status.collect()} <= {"skipped", "failed", "empty"}
 
 
-def test_second_decode_run_only_redoes_incomplete(spark, sf_small):
+def test_second_decode_run_writes_nothing(spark, sf_small):
     base = _lake()
     first = LD.ingest_decode_run(spark, sf_small, lake_base=base)
-    loaded = {r.dataset: r for r in first.status.collect() if r.status == "loaded"}
-    assert loaded
-    chroms = first.written.groupBy("dataset").agg(F.count_distinct("chr").alias("n")).collect()
-    complete = {r.dataset for r in chroms if r.n == 23}
-    again = LD.ingest_decode_run(spark, sf_small, lake_base=base)
-    rewritten = {r.dataset for r in again.written.select("dataset").distinct().collect()}
-    assert not (rewritten & complete)
+    chromosomes = first.written.groupBy("dataset").agg(F.count_distinct("chr").alias("n")).collect()
+    assert any(r.n < 23 for r in chromosomes)
+    assert LD.ingest_decode_run(spark, sf_small, lake_base=base).written.count() == 0
+
+
+def test_no_dataset_is_loaded_twice(spark, sf_small):
+    rows = LD.ingest_second_run_table(spark, sf_small).collect()
+    assert sum(r.rows_first for r in rows) > 0 == sum(r.rows_second for r in rows)
+
+
+def test_half_written_partition_is_completed(spark, sf_small):
+    base = _lake()
+    folder = f"{base}/{DEFAULT_ROOTS['ukb']}"
+    first = sorted(map(tuple, LD.ingest_ukb_run(spark, sf_small, lake_base=base).written.collect()), key=repr)
+    dataset, chromosome = next((r[0], r[2]) for r in first)
+    target = spark.createDataFrame([(dataset, chromosome)], "dataset string, chr int")
+    part = read_partitions(spark, folder).join(target, ["dataset", "chr"], "left_semi").select(*PARTITION_READ_SCHEMA.names).limit(1).toPandas()
+    # A job that names its target, writes a part of the rows and is stopped.
+    start_writing(target, "ukb", base)
+    write_partitions(spark.createDataFrame(part, PARTITION_READ_SCHEMA), folder)
+    again = LD.ingest_ukb_run(spark, sf_small, lake_base=base).written.collect()
+    assert sorted(map(tuple, again), key=repr) == [r for r in first if (r[0], r[2]) == (dataset, chromosome)]
+    assert LD.ingest_ukb_run(spark, sf_small, lake_base=base).written.count() == 0
 
 
 def test_failed_dataset_does_not_change_others(spark, sf_small):
