@@ -16,13 +16,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EVENTS = "run string, event string, provider string, dataset string, chr int, at timestamp"
+EVENTS = "run string, event string, provider string, dataset string, chr int, path string, at timestamp"
 DS = ["provider", "dataset"]
 
 
 def _record(rows: DataFrame, run: str, event: str, provider: str, lake_base: str) -> None:
+    path = F.col("path") if event == "retired" else F.lit(None).cast("string")
     rows.select(F.lit(run).alias("run"), F.lit(event).alias("event"), F.lit(provider).alias("provider"), "dataset", "chr",
-                F.current_timestamp().alias("at")).coalesce(1).write.mode("append").parquet(f"{lake_base.rstrip('/')}/_ledger")
+                path.alias("path"), F.current_timestamp().alias("at")).coalesce(1).write.mode("append").parquet(f"{lake_base.rstrip('/')}/_ledger")
 
 
 def read_ledger(spark: SparkSession, lake_base: str) -> DataFrame:
@@ -52,7 +53,7 @@ def finish_writing(datasets: DataFrame, run: str, provider: str, lake_base: str,
 def half_written(events: DataFrame) -> DataFrame:
     """(provider, dataset, chr) of objects that were last started by a run that did not commit them."""
     last = events.where("event = 'started'").groupBy(*DS, "chr").agg(F.max_by("run", "at").alias("run"))
-    committed = events.where("event <> 'started'").select("run", *DS).distinct()
+    committed = events.where("event IN ('finished', 'written')").select("run", *DS).distinct()
     return last.join(committed, ["run", *DS], "left_anti").select(*DS, "chr")
 
 
@@ -67,3 +68,13 @@ def without_half_written(inventory: DataFrame, events: DataFrame) -> DataFrame:
     broken = half_written(events).withColumnsRenamed({"provider": "_provider", "dataset": "_dataset", "chr": "_chr"})
     same = (F.col("provider") == F.col("_provider")) & (F.col("dataset") == F.col("_dataset")) & F.col("chr").eqNullSafe(F.col("_chr"))
     return inventory.join(broken, same & (F.col("layout") != "other"), "left_anti")
+
+
+def retire_objects(objects: DataFrame, provider: str, lake_base: str) -> None:
+    """Record that listed objects (path, dataset, chr) no longer count, their rows being held elsewhere."""
+    _record(objects, uuid.uuid4().hex, "retired", provider, lake_base)
+
+
+def retired_objects(events: DataFrame) -> DataFrame:
+    """(path) of all retired objects, as the lake's listing names them."""
+    return events.where("event = 'retired'").select("path").distinct()

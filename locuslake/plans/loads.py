@@ -157,6 +157,13 @@ def lake_after_insert_missing_table(spark: SparkSession, tables_dir: str) -> Dat
                              replace=False)
 
 
+def refresh_changed_ukb_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake after reloading the UKB datasets whose catalog entry changed since they were written."""
+    t = Tables(spark, tables_dir)
+    return M.refresh_changed_ukb(spark, t.ukb_catalog, t.ukb_members, t.ukb_stats, t.ukb_mapping, t.lake_rows,
+                                 t.lake_objects, scratch_path(spark, "lake")).written
+
+
 def migration_report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per flat object: reconciliation against the partitions after migrating all providers."""
     t = Tables(spark, tables_dir)

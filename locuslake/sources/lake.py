@@ -17,11 +17,12 @@ Spark it names the partition (``<root>/chr<N>/<dataset>.parquet``) that the part
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from locuslake.functions.naming import flat_key, hive_unescape, partition_key
 from locuslake.schema import (
@@ -159,48 +160,47 @@ def lake_current_view(rows: DataFrame, objects: DataFrame | None = None,
     return lake.join(flat_sets, ["provider", "dataset"], "left").where(keep).drop("layout", "_has_flat")
 
 
-def read_lake_files(spark: SparkSession, base: str, roots: dict[str, str] | None = None) -> DataFrame:
+def read_lake_files(spark: SparkSession, base: str, roots: dict[str, str] | None = None,
+                    retired: DataFrame | None = None) -> DataFrame:
     """Rows of all Parquet objects of the lake under ``base`` as ``(path, canonical columns)``.
 
     ``path`` is the logical object key, so the result can stand wherever ``lake_rows`` does.
     Partitions are read through Spark's partition discovery on ``chr=``/``dataset=`` folders, so
     a filter on ``chr`` prunes whole folders. Objects named after their dataset (``x.parquet``,
-    ``chr1/x.parquet``) are read with the column types they have and cast; ``file_name`` may be absent.
+    ``chr1/x.parquet``) may differ in schema: whole numbers of any width are read as long ones, and
+    columns that a file lacks are null. ``retired`` lists objects (path) to leave out.
     """
     roots = roots or DEFAULT_ROOTS
     parts = []
     for root in roots.values():
         folder = f"{base.rstrip('/')}/{root}"
         for pattern, schema, key in (
-            ("chr=*", PARTITION_READ_SCHEMA, lambda: partition_key(root, F.col("chr"), F.col("dataset"))),
-            ("dataset=*", FLAT_READ_SCHEMA, lambda: flat_key(root, F.col("dataset"))),
+            ("chr=*", PARTITION_READ_SCHEMA, partition_key(root, F.col("chr"), F.col("dataset"))),
+            ("dataset=*", FLAT_READ_SCHEMA, flat_key(root, F.col("dataset"))),
+            ("*.parquet", NAMED_READ_SCHEMA, None),
+            ("chr[0-9]*/*.parquet", NAMED_READ_SCHEMA, None),
         ):
             try:
                 df = spark.read.schema(schema).option("basePath", folder).parquet(f"{folder}/{pattern}")
             except AnalysisException:
                 continue
-            parts.append(df.select(key().alias("path"), *CANONICAL_COLUMNS))
-        for pattern in ("*.parquet", "chr[0-9]*/*.parquet"):
-            try:
-                df = spark.read.parquet(f"{folder}/{pattern}")
-            except AnalysisException:
-                continue
-            parts.append(_named_objects(df, root))
+            file = _listed_path(F.col("_metadata.file_path"), root)
+            if key is None:
+                key = file
+            columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in CANONICAL_SCHEMA.fields]
+            parts.append(df.select(file.alias("_file"), key.alias("path"), *columns))
     if not parts:
         return spark.createDataFrame([], LAKE_ROWS_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = reduce(DataFrame.unionByName, parts)
+    if retired is not None:
+        rows = rows.join(retired.select(F.col("path").alias("_file")), "_file", "left_anti")
+    return rows.where("path <> ''").select("path", *CANONICAL_COLUMNS)
 
 
-def _named_objects(df: DataFrame, root: str) -> DataFrame:
-    """Rows of objects named after their dataset, with the object key taken from the file's place."""
-    place = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    key = F.regexp_extract(place, f"/({re.escape(root.rstrip('/'))}/(?:chr[0-9]+/)?[^/]+[.]parquet)$", 1)
-    columns = [F.lit(None).cast("string").alias(f.name) if f.name == "file_name" and f.name not in df.columns
-               else F.col(f.name).cast(f.dataType).alias(f.name) for f in CANONICAL_SCHEMA.fields]
-    return df.select(key.alias("path"), *columns).where("path <> ''")
+def _listed_path(file: Column, root: str) -> Column:
+    """The object's path as the lake's listing names it, from the URI of its file."""
+    place = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(place, f"/({re.escape(root.rstrip('/'))}/(?:chr[^/]*/)?[^/]+(?:/[^/]+)?)$", 1)
 
 
 # Partition files carry no chr or dataset column; Spark takes both from the folder names.
@@ -209,3 +209,5 @@ PARTITION_READ_SCHEMA = StructType(
     + [StructField("chr", IntegerType(), True), StructField("dataset", StringType(), True)]
 )
 FLAT_READ_SCHEMA = StructType([*CANONICAL_SCHEMA.fields, StructField("dataset", StringType(), True)])
+# Files written by others store whole numbers in 32 or 64 bits.
+NAMED_READ_SCHEMA = StructType([StructField(f.name, LongType() if f.name == "chr" else f.dataType, True) for f in CANONICAL_SCHEMA.fields])
