@@ -15,10 +15,13 @@ by one, repeated or not.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ from locuslake.llm.udfs import per_text
 TERM = regex.compile(r"\p{L}+")
 STEM = 5
 MAX_GRADED = 200_000
+HELD_TERMS = 1 << 19
 MIN_TEXTS = 3
 MIN_EVIDENCE = 15.0
 RIDGE = 1e-6
@@ -38,6 +42,12 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def text_terms(text: str) -> set[str]:
+    """The different terms of a text: its words, and the beginnings of longer ones with a star."""
+    words = set(TERM.findall(text.lower()))
+    return words | {f"{word[:STEM]}*" for word in words if len(word) > STEM}
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
     """Weights of the terms and the rising thresholds of the grades 1, 2, ..."""
@@ -46,8 +56,7 @@ class OrdinalModel:
     thresholds: tuple[float, ...]
 
     def score(self, text: str) -> dict[str, float]:
-        words = set(TERM.findall(text.lower())) if self.weights else set()
-        found = (words | {f"{word[:STEM]}*" for word in words if len(word) > STEM}) & self.weights.keys()
+        found = text_terms(text) & self.weights.keys() if self.weights else set()
         chances = _logistic(sum(self.weights[t] for t in sorted(found)) - np.asarray(self.thresholds))
         return {"severity": float(chances.sum()), "toxic": bool(len(chances) and chances[0] >= 0.5),
                 "grade": int((chances >= 0.5).sum())}
@@ -92,11 +101,37 @@ def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, shape: tuple[int,
     return parameters[:size], parameters[size] + np.concatenate([[0.0], np.cumsum(gaps)])
 
 
-def telling_terms(graded: DataFrame, toxic: int, clean: int) -> DataFrame:
-    """Terms more frequent above grade 0 than chance allows, by the G statistic; with their texts."""
+def count_terms(graded: DataFrame) -> DataFrame:
+    """(term, hits, texts): in how many texts (_text, _grade) above grade 0 and in all a term occurs.
+
+    Each task adds up its own texts first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits: Counter[str] = Counter()
+        texts: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(texts.keys(), pa.string()), pa.array([hits[t] for t in texts], pa.int64()),
+                                               pa.array(texts.values(), pa.int64())], ["term", "hits", "texts"])
+
+        for batch in batches:
+            for text, grade in zip(batch["_text"], batch["_grade"].to_pylist()):
+                terms = text_terms(text.as_py())
+                texts.update(terms)
+                if grade > 0:
+                    hits.update(terms)
+                if len(texts) > HELD_TERMS:
+                    yield counted()
+                    hits.clear(), texts.clear()
+        yield counted()
+
+    counts = graded.select("_text", "_grade").mapInArrow(count, "term string, hits bigint, texts bigint")
+    return counts.groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("texts").alias("texts"))
+
+
+def telling_terms(terms: DataFrame, toxic: int, clean: int) -> DataFrame:
+    """The terms that are more frequent above grade 0 than chance allows, by the G statistic."""
     total = toxic + clean
-    terms = (graded.select("_grade", F.explode("_terms").alias("term"))
-             .groupBy("term").agg(F.count(F.when(F.col("_grade") > 0, 1)).alias("hits"), F.count("*").alias("texts")))
 
     def part(seen: Column, expected: Column) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
@@ -107,43 +142,52 @@ def telling_terms(graded: DataFrame, toxic: int, clean: int) -> DataFrame:
         "evidence", evidence).where(F.col("evidence") >= MIN_EVIDENCE)
 
 
+def terms_found(graded: DataFrame, terms: list[str]) -> DataFrame:
+    """(row, number) for each text (_row, _text) and the place in the list of each term that it holds."""
+    numbers = {term: i for i, term in enumerate(terms)}
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, numbers[term]) for row, text in zip(batch["_row"].to_pylist(), batch["_text"])
+                     for term in text_terms(text.as_py()) & numbers.keys()]
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["row", "number"])
+
+    return graded.select("_row", "_text").mapInArrow(find, "row bigint, number bigint")
+
+
 def fit_severity(documents: DataFrame, grades: DataFrame, key: str = "doc_id", text: str = "text",
                  grade: str = "toxic", max_graded: int = MAX_GRADED) -> OrdinalModel:
     """Fit the model on at most ``max_graded`` graded texts and all telling terms in them.
 
-    The texts are the first in the order of a hash of their key; of each, only the telling terms
-    reach the driver. Grades that only tell toxic from clean are refined by ``refine_grades``.
+    The texts are the first in the order of a hash of their key. The list of them is small enough to be
+    sent to every task, so no text is shuffled; only the telling terms in each reach the driver. Grades that
+    only tell toxic from clean are refined by ``refine_grades``.
     """
     highest = (grades.where(F.col(key).isNotNull() & F.col(grade).isNotNull())
                .groupBy(F.col(key).alias("_key")).agg(F.max(grade).cast("int").alias("_grade"))
                .orderBy(F.xxhash64("_key"), "_key").limit(max_graded))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM.pattern), F.lit(0)))
-    stems = F.transform(F.filter(words, lambda word: F.char_length(word) > STEM), lambda word: F.concat(F.substring(word, 1, STEM), F.lit("*")))
-    terms = F.array_distinct(F.concat(words, stems))
     # Near copies share most lines: of the texts with the same two lowest line hashes one counts,
     # or else the ordinary words of a text copied often would look toxic.
-    lines = F.array_sort(F.array_distinct(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.xxhash64(line))))
-    graded = (documents.select(F.col(key).alias("_key"), F.coalesce(terms, F.array()).alias("_terms"),
-                               F.slice(lines, 1, 2).alias("_lines")).join(highest, "_key")
-              .groupBy("_lines").agg(F.max(F.struct("_grade", "_terms")).alias("_text")))
-    graded = written(graded.select(F.monotonically_increasing_id().alias("_row"), "_text.*"), "graded-terms")
-    seen = {r["_grade"]: r["count"] for r in graded.groupBy("_grade").count().collect()}
+    texts = documents.select(F.col(key).alias("_key"), F.coalesce(text, F.lit("")).alias("_text"))
+    lines = F.slice(F.array_sort(F.array_distinct(F.transform(F.split("_text", "\n"), lambda line: F.xxhash64(line)))), 1, 2)
+    different = (texts.join(F.broadcast(highest), "_key").select("_key", "_grade", lines.alias("_lines"))
+                 .groupBy("_lines").agg(F.max(F.struct("_grade", "_key")).alias("_one")))
+    rows = written(different.select("_one.*").distinct().select(F.monotonically_increasing_id().alias("_row"), "_key", "_grade"), "graded-texts")
+    seen = {r["_grade"]: r["count"] for r in rows.groupBy("_grade").count().collect()}
     if len(seen) < 2:
         return OrdinalModel({}, ())
-    telling = telling_terms(graded, sum(n for g, n in seen.items() if g > 0), seen.get(0, 0))
-    telling = written(telling.select("term", F.monotonically_increasing_id().alias("number")), "toxic-terms")
-    chosen = telling.orderBy("term").toPandas()
-    rows = graded.select("_row", "_grade").orderBy("_row").toPandas()
-    found = (graded.select("_row", F.explode("_terms").alias("term")).join(telling, "term")
-             .select("_row", "number").toPandas())
-    pairs = np.stack([pd.Index(rows["_row"]).get_indexer(found["_row"]),
-                      pd.Index(chosen["number"]).get_indexer(found["number"])], axis=1)
+    graded = texts.join(F.broadcast(rows), "_key")
+    telling = telling_terms(count_terms(graded), sum(n for g, n in seen.items() if g > 0), seen.get(0, 0))
+    terms = sorted(r["term"] for r in telling.select("term").collect())
+    grade_of = rows.select("_row", "_grade").orderBy("_row").toPandas()
+    found = terms_found(graded, terms).distinct().toPandas()
+    pairs = np.stack([pd.Index(grade_of["_row"]).get_indexer(found["row"]), found["number"].to_numpy(int)], axis=1)
     pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-    levels = np.searchsorted(sorted(seen), rows["_grade"].to_numpy())
+    levels = np.searchsorted(sorted(seen), grade_of["_grade"].to_numpy())
     if levels.max() == 1:
-        levels = refine_grades(levels, np.bincount(pairs[:, 0], minlength=len(rows)))
-    weights, thresholds = fit_cumulative_link(pairs[:, 0], pairs[:, 1], (len(rows), len(chosen)), levels)
-    return OrdinalModel(dict(zip(chosen["term"], weights.tolist())), tuple(thresholds.tolist()))
+        levels = refine_grades(levels, np.bincount(pairs[:, 0], minlength=len(grade_of)))
+    weights, thresholds = fit_cumulative_link(pairs[:, 0], pairs[:, 1], (len(grade_of), len(terms)), levels)
+    return OrdinalModel(dict(zip(terms, weights.tolist())), tuple(thresholds.tolist()))
 
 
 def refine_grades(toxic: np.ndarray, n_telling: np.ndarray) -> np.ndarray:
@@ -154,6 +198,7 @@ def refine_grades(toxic: np.ndarray, n_telling: np.ndarray) -> np.ndarray:
 
 
 def severity_report(documents: DataFrame, model: OrdinalModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: expected ``severity``, most likely ``grade`` and whether it is ``toxic``."""
+    """Per document, from a model that may have been fitted to toxic and clean labels only (severity then
+    says how many telling terms come together): expected ``severity``, most likely ``grade`` and whether it is ``toxic``."""
     scored = per_text(model.score, "struct<severity: double, grade: int, toxic: boolean>")(F.col(text))
     return documents.select(F.col(key), scored.alias("_s")).select(key, "_s.*")
