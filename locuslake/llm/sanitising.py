@@ -12,7 +12,9 @@ entity. Terms above the threshold are generalised to a mark in all documents wit
 meet it in more documents than chance explains.
 
 Only DataFrame functions are used. Null texts are empty and have no spans. Equal texts count once, so
-copies of a document do not make its words telling. Rows are treated one by one.
+copies of a document do not make its words telling; they are recognised by their digests, which also stand
+for the texts wherever tables are joined. Rows are treated one by one, an empty table gives an empty
+result, and texts count whole, however long.
 """
 
 from __future__ import annotations
@@ -22,14 +24,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.llm.storage import numbered, written
+from locuslake.llm.storage import written
 
 # A run of name characters can hold only one address, so it is entered at its start or where the last
-# match ended. Possessive quantifiers keep long runs without a match from being tried again and again.
+# match ended. Possessive quantifiers keep long runs from being tried again and again or from filling the stack.
 NAME = "A-Za-z0-9._%+-"
 OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 PATTERNS = {
-    "email": rf"(?:\G|(?<![{NAME}]))[{NAME}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": rf"(?:\G|(?<![{NAME}]))[{NAME}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
@@ -41,6 +43,8 @@ MIN_TEXTS = 3
 MIN_DISCLOSURE = 0.9
 # Least surprise, in nats, that all common documents of a term and an entity are chance: one in three million.
 MIN_EVIDENCE = 15.0
+# Terms in more than this share of the texts with entities are counted before they are paired with entities.
+FREQUENT = 1e-4
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -60,13 +64,28 @@ def _placed(text: Column, pattern: Column, kind: str) -> Column:
     between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     pieces = F.zip_with(between, found, lambda gap, value: F.struct(F.char_length(gap).alias("gap"), value.alias("value")))
 
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
+
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + piece["gap"]
         end = start + F.char_length(piece["value"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add, lambda state: state["spans"])
+    def join(state: Column, part: Column) -> Column:
+        moved = F.transform(part["spans"], lambda s: F.struct(
+            s["kind"].alias("kind"), (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["value"].alias("value")))
+        return F.struct((state["at"] + part["at"]).alias("at"), F.concat(state["spans"], moved).alias("spans"))
+
+    def placed(all_: Column) -> Column:
+        # A growing array is copied for each new entry: short parts first, then one copy for each part.
+        length = F.greatest(F.lit(64), F.ceil(F.sqrt(F.size(all_))).cast("int"))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(all_) - 1, F.lit(0)), length)
+        parts = F.transform(starts, lambda start: F.aggregate(F.slice(all_, start + 1, length), none, add))
+        return F.aggregate(parts, none, join, lambda state: state["spans"])
+
+    # The list of one element gives the pieces a name, so that they are found once.
+    return F.transform(F.array(pieces), placed)[0]
 
 
 def base_spans(text: Column) -> Column:
@@ -90,44 +109,61 @@ def _entities(spans: Column) -> Column:
                                      F.transform(spans, lambda s: F.xxhash64(F.lit("group"), s["kind"], group(s)))))
 
 
-def disclosing_terms(found: DataFrame, min_texts: int = MIN_TEXTS, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
-    """(entity, term) pairs where the term gives the entity away; from rows of (row, text, spans)."""
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def disclosing_terms(texts: DataFrame, min_texts: int = MIN_TEXTS, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
+    """(digest, terms): for each text with telling terms a pattern of them; from rows of (text)."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    # One row for each different text.
-    texts = written(found.groupBy(F.xxhash64("text").alias("digest")).agg(F.min("row").alias("row")).select("row"), "different-texts")
-    different = found.join(texts, "row", "left_semi")
-    holders = written(different.where(F.size("spans") > 0).select("row", F.explode(_entities(F.col("spans"))).alias("entity")), "entity-texts")
-    total = texts.agg(F.count("*").alias("total"))
-    # Rarer entities cannot reach the support, so their terms need not be counted.
-    entities = holders.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= min_texts)
-    listed = holders.join(entities, "entity").groupBy("row").agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
     terms = F.filter(words, lambda word: F.char_length(word) > 2)
-    pairs = (different.where(F.size("spans") > 0).join(listed, "row").select("entities", F.explode(terms).alias("term"))
-             .select("term", F.explode("entities").alias("e")).groupBy("term", "e.entity", "e.with_entity").agg(F.count("*").alias("together")))
-    information = F.log(F.col("total") / F.col("with_entity"))
-    candidates = written(pairs.join(F.broadcast(total)).where(
-        (F.col("together") >= min_texts) & (F.col("together") * information >= MIN_EVIDENCE)), "telling-candidates")
-    with_term = (different.select(F.explode(words).alias("term")).join(candidates.select("term").distinct(), "term")
-                 .groupBy("term").agg(F.count("*").alias("with_term")))
-    mutual = F.log(F.col("total") * F.col("together") / (F.col("with_term") * F.col("with_entity")))
-    return candidates.join(with_term, "term").where(mutual >= min_disclosure * information).select("entity", "term")
+    spans = texts.select("text", _digest(F.col("text")).alias("digest"), base_spans(F.col("text")).alias("spans"))
+    found = written(spans.select(F.monotonically_increasing_id().alias("row"), "digest", _entities(F.col("spans")).alias("entities"),
+                                 F.when(F.size("spans") > 0, terms).alias("terms")), "text-entities")
+    total = found.agg(F.count_distinct("digest").alias("total")).first()["total"]
+    # Of equal texts only the first counts; texts without copies need no comparison.
+    holders = found.where(F.size("entities") > 0)
+    copied = holders.groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    different = holders.join(copied.select("digest", "first"), "digest", "left").where("first IS NULL OR row = first")
+    # Rarer entities cannot reach the support, so their terms need not be counted.
+    entities = (different.select("digest", F.explode("entities").alias("entity")))
+    counted = written(entities.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= min_texts), "entities")
+    listed = written(entities.join(counted, "entity").groupBy("digest").agg(
+        F.collect_list(F.struct("entity", "with_entity")).alias("entities")), "listed-entities")
+    pairs = different.select("digest", "terms").join(listed, "digest").select("entities", F.explode("terms").alias("term"))
+    least = FREQUENT * listed.count()
+    frequent = written(pairs.groupBy("term").agg(F.count("*").alias("seen")).where(F.col("seen") > least), "frequent-terms")
+
+    def information(texts_: Column) -> Column:
+        return F.log(F.lit(float(total)) / texts_)
+
+    # The most that a term can disclose, if it occurs wherever it can with the entity and nowhere else.
+    possible = F.filter("entities", lambda e: F.col("seen").isNull() | (
+        information(F.greatest(F.col("seen"), e["with_entity"])) >= min_disclosure * information(e["with_entity"])))
+    together = (pairs.join(frequent, "term", "left").select("term", F.explode(possible).alias("e"))
+                .groupBy("term", "e.entity", "e.with_entity").agg(F.count("*").alias("together")))
+    candidates = written(together.where((F.col("together") >= min_texts) & (
+        F.col("together") * information(F.col("with_entity")) >= MIN_EVIDENCE)), "telling-candidates")
+    with_term = (texts.select(_digest(F.col("text")).alias("digest"), F.explode(words).alias("term"))
+                 .join(candidates.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("with_term")))
+    mutual = F.log(F.lit(float(total)) * F.col("together") / (F.col("with_term") * F.col("with_entity")))
+    telling = written(candidates.join(with_term, "term").where(mutual >= min_disclosure * information(F.col("with_entity")))
+                      .select("entity", "term"), "telling-terms")
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return written(holders.select("digest", F.explode("entities").alias("entity")).join(telling, "entity")
+                   .groupBy("digest").agg(pattern.alias("terms")), "telling-texts")
 
 
 def with_spans(documents: DataFrame, text: str = "text", min_texts: int = MIN_TEXTS,
                min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
-    """(row, document, text, spans, terms): checked matches and, as a pattern, the terms to generalise.
+    """(document, text, spans, terms): checked matches and, as a pattern, the terms to generalise.
 
     ``document`` holds all columns of the row.
     """
-    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"),
-                              base_spans(F.coalesce(text, F.lit(""))).alias("spans"))
-    found = numbered(packed, "documents-with-spans").select(
-        "row", "document", F.coalesce(F.col("document")[text], F.lit("")).alias("text"), "spans")
-    telling = written(disclosing_terms(found.select("row", "text", "spans"), min_texts, min_disclosure), "telling-terms")
-    holders = (found.where(F.size("spans") > 0).select("row", F.explode(_entities(F.col("spans"))).alias("entity"))
-               .join(telling, "entity").groupBy("row").agg(F.sort_array(F.collect_set("term")).alias("terms")))
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    return found.join(written(holders.select("row", pattern.alias("terms")), "telling-rows"), "row", "left")
+    telling = disclosing_terms(documents.select(F.coalesce(text, F.lit("")).alias("text")), min_texts, min_disclosure)
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    own = F.coalesce(F.col("document")[text], F.lit(""))
+    return packed.join(telling, _digest(own) == F.col("digest"), "left").select("document", own.alias("text"), base_spans(own).alias("spans"), "terms")
 
 
 def personal_spans(documents: DataFrame, key: str = "doc_id", text: str = "text", **limits) -> DataFrame:

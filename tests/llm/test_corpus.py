@@ -312,3 +312,13 @@ def test_layout_wrappers_named_after_a_sidebar_keep_their_article():
             assert extraction.main_text(f'<body><div class="{name}">{inside}{side}</div></body>') == text
     comments = '<div id="comments"><article class="comment"><p>A reader</p></article></div>'
     assert extraction.main_text(f"<article><p>{text}</p></article>{comments}") == text
+
+
+def test_long_addresses_and_many_addresses_end_soon(spark):
+    # Texts made up to be hard to search: one endless domain, endless digits, and thousands of addresses.
+    rows = [(1, "a@b" + ".c" * 50_000), (2, "4" * 100_000 + "@"), (3, " ".join(f"u{i}@x.org" for i in range(16_000)))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.base for r in sanitising.personal_spans(docs).collect()}
+    assert [(s.start, s.end) for s in found[1]] == [(0, 100_003)] and found[2] == []
+    expected = [m.span() for m in re.finditer(r"\S+", rows[2][1])]
+    assert [(s.start, s.end) for s in found[3]] == expected
