@@ -142,23 +142,49 @@ def mixing_report(documents: DataFrame, seed: int = 7, weights: tuple[float, ...
     return mixed.select(F.col("key").alias(key), "size", "source_size", "target", "taken")
 
 
+def _cuts(rows: DataFrame, sources: DataFrame, max_repeats: int, block_words: int) -> DataFrame:
+    """For each shard, how often the mix takes all its documents, and the last place in the seeded order
+    up to which it takes them once more.
+
+    The document at the border is taken whole if that comes nearer to the quota, else not at all.
+    """
+    placed = _sharded(rows, sources)
+    cells = placed.groupBy("place", "blocks", "shard").agg(F.sum("size").alias("shard_size"))
+    quotas = written(shard_quotas(cells), "mix-shards")
+    words = F.least(F.col("quota") * block_words, F.col("shard_size") * max_repeats)
+    rounds = F.coalesce(F.floor(F.try_divide(words, F.col("shard_size"))), F.lit(0))
+    until = Window.partitionBy("place", "shard").orderBy("order").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = placed.withColumn("reached", F.sum("size").over(until)).join(quotas, ["place", "shard"])
+    rest = words - rounds * F.col("shard_size")
+    taken = F.col("reached") - F.col("size") / 2 <= rest
+    return reached.groupBy("place", "shard").agg(F.max(rounds).alias("rounds"), F.max(F.when(taken & (rest > 0), F.col("order"))).alias("cut"))
+
+
+def _sharded(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Rows of (source, order, ...) with the place of their source and their shard in it."""
+    joined = rows.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    return joined.withColumn("shard", F.pmod(F.xxhash64("order"), F.col("shards")))
+
+
 def mix_documents(documents: DataFrame, seed: int = 7, weights: tuple[float, ...] = WEIGHTS,
                   max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS,
                   shard_words: int = SHARD_WORDS, key: str = "doc_id", source: str = "source",
                   text: str = "text") -> DataFrame:
-    """The mix itself: one row for each time a document is taken, with all its columns.
+    """The mix itself: one row for each time a document is taken, with all its columns and its whole text,
+    and a column ``copy`` (1, 2, ...).
 
-    Only the last document that a shard's quota reaches may be taken in part; its text then ends after
-    the words taken. Added columns: ``copy`` (1, 2, ...) and ``words_taken``.
+    Only hashes and sizes are ordered. Each shard's border goes into a small table, and every document
+    compares its own hash with it, so no text is moved.
     """
-    mixed = _mix(_sized(documents, documents.columns, key, source, text), seed, weights, max_repeats,
-                 block_words, shard_words)
-    copies = mixed.where("taken > 0").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    words = F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    start = F.array_join(F.slice(F.regexp_extract_all(F.col("row")[text], F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),
-                                 F.lit(1), F.col("words_taken").cast("int")), "")
-    kept = F.when(F.col("words_taken") == F.col("size"), F.col("row")[text]).otherwise(start)
-    columns = [kept.alias(name) if name == text else F.col("row")[name].alias(name) for name in documents.columns]
-    return copies.withColumn("words_taken", words).select(
-        *columns, *[c for c in ("copy", "words_taken") if c not in documents.columns])
+    size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+    order = F.xxhash64(F.lit(seed), key, text)
+    rows = written(documents.select(F.col(source).cast("string").alias("source"), order.alias("order"), size.alias("size")), "mix-sizes")
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = written(source_quotas(sizes, weights, max_repeats, block_words, shard_words), "mix-sources")
+    cuts = written(_cuts(rows.where("size > 0"), sources, max_repeats, block_words), "mix-cuts")
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+                              F.col(source).cast("string").alias("source"), order.alias("order"))
+    copies = F.col("rounds") + (F.col("order") <= F.coalesce("cut", F.lit(-(1 << 63)))).cast("int")
+    taken = (_sharded(packed, sources).join(cuts, ["place", "shard"]).where(F.regexp_like(F.col("row")[text], F.lit(r"[^\x20\x09-\x0D]")))
+             .withColumn("copies", copies).where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
+    return taken.select(*[F.col("row")[name].alias(name) for name in documents.columns], *[c for c in ("copy",) if c not in documents.columns])

@@ -141,8 +141,15 @@ def test_mix_comes_near_its_targets(documents, nothing):
         assert abs(taken - target) <= 2 * mixing.BLOCK_WORDS
     assert all(0 <= r.taken <= 3 * r.size for r in rows) and len(rows) == documents.count()
     mixed = mixing.mix_documents(documents)
-    assert set(documents.columns) < set(mixed.columns)
-    assert mixed.agg(F.sum(F.size(F.split(F.trim("text"), r"\s+")))).first()[0] == sum(r.taken for r in rows)
+    assert mixed.columns == [*documents.columns, "copy"]
+    texts = {(r.doc_id, r.text) for r in documents.collect()}
+    found = mixed.collect()
+    assert all((r.doc_id, r.text) in texts and r.text.split() and 1 <= r.copy <= 3 for r in found)
+    sources = {(r.doc_id, r.text): r.source for r in documents.collect()}
+    for name in set(sources.values()):
+        own = [r for r in rows if r.doc_id in {doc for (doc, _), source in sources.items() if source == name}]
+        words = sum(len(r.text.split()) for r in found if r.source == name)
+        assert abs(words - own[0].target) <= max(r.size for r in own) / 2 + mixing.BLOCK_WORDS
     assert mixing.mix_documents(nothing).count() == 0
 
 
