@@ -28,6 +28,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from locuslake.llm.components import connected_components
 from locuslake.llm.storage import numbered, written
@@ -82,7 +83,8 @@ def _keyed(key: Column, text: Column) -> list[Column]:
 
 def survey(rows: DataFrame, width: int) -> DataFrame:
     """Size and digest of each shingle set, and at the end of each task its table of shingle counts."""
-    names = {"row": pa.int64(), "doc": pa.int64(), "size": pa.int64(), "node": pa.binary(),
+    row = rows.schema["row"].dataType
+    names = {"row": to_arrow_type(row), "doc": pa.int64(), "size": pa.int64(), "node": pa.binary(),
              "block": pa.int32(), "counts": pa.binary()}
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +108,7 @@ def survey(rows: DataFrame, width: int) -> DataFrame:
         blocks = [{"block": i, "counts": part.tobytes()} for i, part in enumerate(counts.reshape(-1, BLOCK)) if part.any()]
         yield pa.RecordBatch.from_pylist(blocks, pa.schema(list(names.items())))
 
-    return rows.mapInArrow(measure, "row bigint, doc bigint, size bigint, node binary, block int, counts binary")
+    return rows.mapInArrow(measure, f"row {row.simpleString()}, doc bigint, size bigint, node binary, block int, counts binary")
 
 
 def shingle_counts(surveyed: DataFrame) -> np.ndarray:
@@ -270,9 +272,14 @@ def link_documents(documents: DataFrame, width: int = 5, percent: int = 80, key:
 
 
 def link_rows(rows: DataFrame, width: int, percent: int, key: str) -> DataFrame:
-    """The result of ``link_documents`` for stored rows of (row, doc, text)."""
+    """The result of ``link_documents`` for rows of (row, doc, text).
+
+    Rows with the same ``row`` must be equal; all of them are ``first`` if one is.
+    """
     spark = rows.sparkSession
     surveyed = written(survey(rows, width), "shingle-sets")
+    if not _repeated(surveyed.where("block IS NULL")).isEmpty():
+        rows = rows.dropDuplicates(["row"])
     counts = spark.sparkContext.broadcast(shingle_counts(surveyed))
     texts = surveyed.where("block IS NULL").drop("block", "counts")
     order = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "row")
@@ -287,9 +294,21 @@ def link_rows(rows: DataFrame, width: int, percent: int, key: str) -> DataFrame:
         (own["row"] == F.col("row")).alias("first"))
 
 
+def _repeated(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("row").agg(F.count("*").alias("times")).where("times > 1").select("row")
+
+
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents, with all their columns, without those linked to one with a smaller key."""
-    packed = numbered(documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")), "numbered-documents")
-    rows = packed.select("row", *_keyed(F.col("document")[key], F.col("document")[text]))
-    kept = written(link_rows(rows, width, percent, key).where("first").select("row"), "kept-rows")
-    return packed.join(kept, "row", "left_semi").select("document.*")
+    """The documents, with all their columns, without those linked to one with a smaller key.
+
+    A digest of key and text stands for each document in all tables, so the documents are not copied.
+    """
+    digest = F.unhex(F.md5(F.concat(F.coalesce(F.col(key).cast("string"), F.lit("-")), F.lit(":"), F.coalesce(text, F.lit("")))))
+    rows = documents.select(digest.alias("row"), *_keyed(F.col(key), F.col(text)))
+    linked = written(link_rows(rows, width, percent, key).select("row", "first"), "linked-rows")
+    packed = documents.select(digest.alias("row"), F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    kept = packed.join(linked.where("NOT first").select("row"), "row", "left_anti")
+    repeated = written(_repeated(linked.where("first")), "repeated-rows")
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "row", "left_anti").union(kept.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return kept.select("document.*")
