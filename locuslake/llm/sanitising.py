@@ -45,6 +45,8 @@ MIN_DISCLOSURE = 0.9
 MIN_EVIDENCE = 15.0
 # Terms in more than this share of the texts with entities are counted before they are paired with entities.
 FREQUENT = 1e-4
+# Lists of up to this many terms are sent to every task; longer ones are joined by a shuffle.
+MAX_BROADCAST = 1_000_000
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -144,8 +146,12 @@ def disclosing_terms(texts: DataFrame, min_texts: int = MIN_TEXTS, min_disclosur
                 .groupBy("term", "e.entity", "e.with_entity").agg(F.count("*").alias("together")))
     candidates = written(together.where((F.col("together") >= min_texts) & (
         F.col("together") * information(F.col("with_entity")) >= MIN_EVIDENCE)), "telling-candidates")
-    with_term = (texts.select(_digest(F.col("text")).alias("digest"), F.explode(words).alias("term"))
-                 .join(candidates.select("term").distinct(), "term").distinct().groupBy("term").agg(F.count("*").alias("with_term")))
+    wanted = written(candidates.select("term").distinct(), "candidate-terms")
+    if wanted.count() <= MAX_BROADCAST:
+        wanted = F.broadcast(wanted)
+    listed_words = texts.select(_digest(F.col("text")).alias("digest"), words.alias("words"))
+    with_term = (listed_words.select("digest", F.explode("words").alias("term")).join(wanted, "term")
+                 .distinct().groupBy("term").agg(F.count("*").alias("with_term")))
     mutual = F.log(F.lit(float(total)) * F.col("together") / (F.col("with_term") * F.col("with_entity")))
     telling = written(candidates.join(with_term, "term").where(mutual >= min_disclosure * information(F.col("with_entity")))
                       .select("entity", "term"), "telling-terms")

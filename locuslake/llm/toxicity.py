@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -143,16 +142,16 @@ def telling_terms(terms: DataFrame, toxic: int, clean: int) -> DataFrame:
 
 
 def terms_found(graded: DataFrame, terms: list[str]) -> DataFrame:
-    """(row, number) for each text (_row, _text) and the place in the list of each term that it holds."""
+    """For each text (_row, _text) the places in the list of all terms that it holds, as 32-bit numbers."""
     numbers = {term: i for i, term in enumerate(terms)}
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, numbers[term]) for row, text in zip(batch["_row"].to_pylist(), batch["_text"])
-                     for term in text_terms(text.as_py()) & numbers.keys()]
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["row", "number"])
+            found = [np.sort(np.array([numbers[t] for t in text_terms(text.as_py()) & numbers.keys()], np.int32)).tobytes()
+                     for text in batch["_text"]]
+            yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(found, pa.binary())], ["row", "numbers"])
 
-    return graded.select("_row", "_text").mapInArrow(find, "row bigint, number bigint")
+    return graded.select("_row", "_text").mapInArrow(find, "row bigint, numbers binary")
 
 
 def fit_severity(documents: DataFrame, grades: DataFrame, key: str = "doc_id", text: str = "text",
@@ -180,9 +179,10 @@ def fit_severity(documents: DataFrame, grades: DataFrame, key: str = "doc_id", t
     telling = telling_terms(count_terms(graded), sum(n for g, n in seen.items() if g > 0), seen.get(0, 0))
     terms = sorted(r["term"] for r in telling.select("term").collect())
     grade_of = rows.select("_row", "_grade").orderBy("_row").toPandas()
-    found = terms_found(graded, terms).distinct().toPandas()
-    pairs = np.stack([pd.Index(grade_of["_row"]).get_indexer(found["row"]), found["number"].to_numpy(int)], axis=1)
-    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
+    # One row for each text: a repeated row has the same terms and counts once.
+    found = dict(map(tuple, terms_found(graded, terms).collect()))
+    held = [np.frombuffer(found.get(row, b""), np.int32) for row in grade_of["_row"]]
+    pairs = np.stack([np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate(held)], axis=1)
     levels = np.searchsorted(sorted(seen), grade_of["_grade"].to_numpy())
     if levels.max() == 1:
         levels = refine_grades(levels, np.bincount(pairs[:, 0], minlength=len(grade_of)))
