@@ -45,8 +45,8 @@ MIN_DISCLOSURE = 0.9
 MIN_EVIDENCE = 15.0
 # Terms in more than this share of the texts with entities are counted before they are paired with entities.
 FREQUENT = 1e-4
-# Lists of up to this many terms are sent to every task; longer ones are joined by a shuffle.
-MAX_BROADCAST = 1_000_000
+# Tables of up to this many short rows are sent to every task; longer ones are joined by a shuffle.
+MAX_BROADCAST = 200_000
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -115,6 +115,11 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.md5(text))
 
 
+def _sent(table: DataFrame) -> DataFrame:
+    """A stored table of short rows, sent to every task if it is small enough."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST else table
+
+
 def disclosing_terms(texts: DataFrame, min_texts: int = MIN_TEXTS, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """(digest, terms): for each text with telling terms a pattern of them; from rows of (text)."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
@@ -146,12 +151,12 @@ def disclosing_terms(texts: DataFrame, min_texts: int = MIN_TEXTS, min_disclosur
                 .groupBy("term", "e.entity", "e.with_entity").agg(F.count("*").alias("together")))
     candidates = written(together.where((F.col("together") >= min_texts) & (
         F.col("together") * information(F.col("with_entity")) >= MIN_EVIDENCE)), "telling-candidates")
-    wanted = written(candidates.select("term").distinct(), "candidate-terms")
-    if wanted.count() <= MAX_BROADCAST:
-        wanted = F.broadcast(wanted)
-    listed_words = texts.select(_digest(F.col("text")).alias("digest"), words.alias("words"))
-    with_term = (listed_words.select("digest", F.explode("words").alias("term")).join(wanted, "term")
-                 .distinct().groupBy("term").agg(F.count("*").alias("with_term")))
+    wanted = _sent(written(candidates.select("term").distinct(), "candidate-terms"))
+    # All copies of a text count as one together, so that sums can be formed before the shuffle.
+    copies = _sent(written(found.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"), "copied-texts"))
+    listed_words = (texts.select(_digest(F.col("text")).alias("digest"), words.alias("words")).join(copies, "digest", "left")
+                    .select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode("words").alias("term")))
+    with_term = listed_words.join(wanted, "term").groupBy("term").agg(F.round(F.sum("part")).alias("with_term"))
     mutual = F.log(F.lit(float(total)) * F.col("together") / (F.col("with_term") * F.col("with_entity")))
     telling = written(candidates.join(with_term, "term").where(mutual >= min_disclosure * information(F.col("with_entity")))
                       .select("entity", "term"), "telling-terms")
@@ -169,7 +174,7 @@ def with_spans(documents: DataFrame, text: str = "text", min_texts: int = MIN_TE
     telling = disclosing_terms(documents.select(F.coalesce(text, F.lit("")).alias("text")), min_texts, min_disclosure)
     packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
     own = F.coalesce(F.col("document")[text], F.lit(""))
-    return packed.join(telling, _digest(own) == F.col("digest"), "left").select("document", own.alias("text"), base_spans(own).alias("spans"), "terms")
+    return packed.join(_sent(telling), _digest(own) == F.col("digest"), "left").select("document", own.alias("text"), base_spans(own).alias("spans"), "terms")
 
 
 def personal_spans(documents: DataFrame, key: str = "doc_id", text: str = "text", **limits) -> DataFrame:
