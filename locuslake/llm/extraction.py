@@ -31,7 +31,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "span strike strong sub sup time tt u var".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr caption figcaption pre".split())
 ARTICLES = frozenset(("article", "main"))
-ASIDES = frozenset("aside button datalist dialog footer form head iframe menu nav noscript object script select "
+ASIDES = frozenset("aside button datalist dialog footer head iframe menu nav noscript object script select "
                    "style svg template textarea title".split())
 ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
 # Words in class and id attributes that mark what surrounds an article.
@@ -104,7 +104,14 @@ class LineReader(HTMLParser):
     def _named_aside(self, tag: str, attributes: dict[str, str | None]) -> bool:
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
-        return tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(words)
+        # Some servers wrap the whole page in one form, so that a form is only a hint as well.
+        return tag == "form" or tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(words)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown kind of section is a comment to browsers
+            return self.parse_bogus_comment(i)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE and tag not in VOID and tag != "td" and tag != "th" or tag == "hr":

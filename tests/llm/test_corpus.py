@@ -329,3 +329,10 @@ def test_long_addresses_and_many_addresses_end_soon(spark):
     assert [(s.start, s.end) for s in found[1]] == [(0, 100_003)] and found[2] == []
     expected = [m.span() for m in re.finditer(r"\S+", rows[2][1])]
     assert [(s.start, s.end) for s in found[3]] == expected
+
+
+def test_unknown_sections_and_forms_do_not_hide_the_article():
+    assert extraction.main_text("<p>hello there my friends</p><![foo[ x ]]><p>more words follow here</p>") == (
+        "hello there my friends\nmore words follow here")
+    page = "<form><nav>menu</nav><article><p>The article is here and long enough.</p></article></form>"
+    assert extraction.main_text(page) == "The article is here and long enough."
