@@ -15,8 +15,8 @@ by one, repeated or not.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,43 +61,76 @@ class OrdinalModel:
                 "grade": int((chances >= 0.5).sum())}
 
 
+def minimise(function: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, steps: int = 300,
+             memory: int = 10, tolerance: float = 1e-7) -> np.ndarray:
+    """Lowest point of a smooth function that returns its value and gradient, by limited-memory BFGS steps.
+
+    Ends when a step lowers the value by less than ``tolerance``."""
+    place, (value, slope) = start, function(start)
+    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=memory)
+    for _ in range(steps):
+        direction, shares = -slope, []
+        for move, turn, scale in reversed(history):
+            shares.append((move @ direction) / scale)
+            direction = direction - shares[-1] * turn
+        if history:
+            move, turn, scale = history[-1]
+            direction = direction * (scale / (turn @ turn))
+        for (move, turn, scale), share in zip(history, reversed(shares)):
+            direction = direction + (share - (turn @ direction) / scale) * move
+        length = 1.0 if history else 1 / max(1e-12, float(np.abs(slope).max()))
+        while True:
+            following, (lower, next_slope) = place + length * direction, function(place + length * direction)
+            if lower <= value + 1e-4 * length * (slope @ direction):
+                break
+            length /= 2
+            if length < 1e-12:
+                return place
+        move, turn = following - place, next_slope - slope
+        if move @ turn > 0:
+            history.append((move, turn, float(move @ turn)))
+        gain, place, value, slope = value - lower, following, lower, next_slope
+        if gain < tolerance:
+            break
+    return place
+
+
 def fit_cumulative_link(rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int], grades: np.ndarray,
-                        ridge: float = RIDGE, steps: int = 2000, rate: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+                        ridge: float = RIDGE) -> tuple[np.ndarray, np.ndarray]:
     """Maximum-likelihood weights and thresholds for 0/1 features given as (row, column) pairs.
 
-    Adam steps on the log-likelihood of P(grade = k) = F(t[k+1] - score) - F(t[k] - score), with the
-    thresholds written as a first value and positive gaps, so that they stay in order. The texts above
-    grade 0 have as much weight together as the others, so that rare grades are not missed.
+    The likelihood is that of P(grade = k) = F(t[k+1] - score) - F(t[k] - score), with the thresholds
+    written as a first value and positive gaps, so that they stay in order. The texts above grade 0
+    have as much weight together as the others, so that rare grades are not missed.
     """
     weight = np.where(grades > 0, (grades == 0).sum() / max(1, (grades > 0).sum()), 1.0)
     weight /= weight.sum()
     count, size = shape
     top = int(grades.max())
-    share = [np.clip((grades >= k).mean(), 1e-4, 1 - 1e-4) for k in range(1, top + 1)]
-    start = np.maximum.accumulate([np.log((1 - s) / s) + 1e-2 * k for k, s in enumerate(share)])
-    parameters = np.concatenate([np.zeros(size), start[:1], np.log(np.maximum(np.diff(start), 1e-2))])
-    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, steps + 1):
-        weights, gaps = parameters[:size], np.exp(parameters[size + 1:])
-        thresholds = parameters[size] + np.concatenate([[0.0], np.cumsum(gaps)])
+
+    def thresholds_of(parameters: np.ndarray) -> np.ndarray:
+        return parameters[size] + np.concatenate([[0.0], np.cumsum(np.exp(parameters[size + 1:]))])
+
+    def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = parameters[:size]
         score = np.bincount(rows, weights[columns], count)
         # F at the borders of each row's grade: the chance to lie below the upper and the lower one.
-        borders = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        borders = np.concatenate([[-np.inf], thresholds_of(parameters), [np.inf]])
         upper = _logistic(borders[grades + 1] - score)
         lower = _logistic(borders[grades] - score)
         chance = np.maximum(upper - lower, 1e-12)
-        up, low = upper * (1 - upper) / chance, lower * (1 - lower) / chance
-        by_score = (low - up) * weight
-        by_threshold = (np.bincount(np.minimum(grades, top - 1), np.where(grades < top, up * weight, 0), top)
-                        - np.bincount(np.maximum(grades, 1) - 1, np.where(grades > 0, low * weight, 0), top))
+        up, low = upper * (1 - upper) / chance * weight, lower * (1 - lower) / chance * weight
+        by_threshold = (np.bincount(np.maximum(grades, 1) - 1, np.where(grades > 0, low, 0), top)
+                        - np.bincount(np.minimum(grades, top - 1), np.where(grades < top, up, 0), top))
         tail = np.cumsum(by_threshold[::-1])[::-1]
-        gradient = np.concatenate([np.bincount(columns, by_score[rows], size) - ridge * weights,
-                                   tail[:1], tail[1:] * gaps])
-        mean = 0.9 * mean + 0.1 * gradient
-        square = 0.999 * square + 0.001 * gradient**2
-        parameters += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    gaps = np.exp(parameters[size + 1:])
-    return parameters[:size], parameters[size] + np.concatenate([[0.0], np.cumsum(gaps)])
+        by_weight = np.bincount(columns, (up - low)[rows], size) + ridge * weights
+        return (float(ridge / 2 * weights @ weights - weight @ np.log(chance)),
+                np.concatenate([by_weight, tail[:1], tail[1:] * np.exp(parameters[size + 1:])]))
+
+    share = [np.clip((grades >= k).mean(), 1e-4, 1 - 1e-4) for k in range(1, top + 1)]
+    start = np.maximum.accumulate([np.log((1 - s) / s) + 1e-2 * k for k, s in enumerate(share)])
+    found = minimise(loss, np.concatenate([np.zeros(size), start[:1], np.log(np.maximum(np.diff(start), 1e-2))]))
+    return found[:size], thresholds_of(found)
 
 
 def count_terms(graded: DataFrame) -> DataFrame:
@@ -182,11 +215,12 @@ def fit_severity(documents: DataFrame, grades: DataFrame, key: str = "doc_id", t
     # One row for each text: a repeated row has the same terms and counts once.
     found = dict(map(tuple, terms_found(graded, terms).collect()))
     held = [np.frombuffer(found.get(row, b""), np.int32) for row in grade_of["_row"]]
-    pairs = np.stack([np.repeat(np.arange(len(held)), [len(h) for h in held]), np.concatenate(held)], axis=1)
+    lengths = np.array([len(h) for h in held])
+    places, columns = np.repeat(np.arange(len(held)), lengths), np.concatenate(held).astype(np.intp)
     levels = np.searchsorted(sorted(seen), grade_of["_grade"].to_numpy())
     if levels.max() == 1:
-        levels = refine_grades(levels, np.bincount(pairs[:, 0], minlength=len(grade_of)))
-    weights, thresholds = fit_cumulative_link(pairs[:, 0], pairs[:, 1], (len(grade_of), len(terms)), levels)
+        levels = refine_grades(levels, lengths)
+    weights, thresholds = fit_cumulative_link(places, columns, (len(grade_of), len(terms)), levels)
     return OrdinalModel(dict(zip(terms, weights.tolist())), tuple(thresholds.tolist()))
 
 

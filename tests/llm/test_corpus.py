@@ -293,6 +293,27 @@ def test_severity_on_held_out_texts(spark, nothing):
     assert toxicity.fit_severity(nothing, labels).weights == {}
 
 
+def test_fitted_likelihood_has_no_better_neighbour():
+    random = np.random.default_rng(5)
+    held = random.random((400, 6)) < 0.3
+    grades = np.digitize(held @ np.array([2.0, 1.0, 0.5, 0.0, -1.0, 0.2]) + random.logistic(size=400), [1.0, 2.5])
+    rows, columns = np.nonzero(held)
+    weights, thresholds = toxicity.fit_cumulative_link(rows, columns, held.shape, grades)
+
+    def likelihood(weights, thresholds):
+        borders = 1 / (1 + np.exp(-(np.concatenate([[-np.inf], thresholds, [np.inf]])[:, None] - held @ weights)))
+        chance = borders[grades + 1, np.arange(400)] - borders[grades, np.arange(400)]
+        share = np.where(grades > 0, (grades == 0).sum() / (grades > 0).sum(), 1.0)
+        return (share / share.sum()) @ np.log(chance) - toxicity.RIDGE / 2 * weights @ weights
+
+    best = likelihood(weights, thresholds)
+    for place in range(8):
+        for change in (-0.05, 0.05):
+            moved = np.concatenate([weights, thresholds])
+            moved[place] += change
+            assert likelihood(moved[:6], moved[6:]) < best
+
+
 def test_rare_toxic_terms_count_beside_a_common_one(spark):
     rng = random.Random(6)  # "grr" and "zut" are stand-ins for insults, "zut" in a rarer language
     words = {i: "zut" if i % 100 == 0 else "grr" if i % 5 == 0 else "" for i in range(1600)}
