@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from locuslake.functions.stats import GENOME_WIDE_MLOGP
+from locuslake.operators import causal
 from locuslake.operators import inventory as INV
 from locuslake.operators import lake_analytics as A
 from locuslake.operators.clumping import distance_clumping
 from locuslake.schema import EXPECTED_CHROMOSOMES
+from locuslake.session import store_rows
 from locuslake.sources import lake as L
 from locuslake.sources.tables import Tables
 
@@ -80,6 +82,29 @@ def distance_clumping_table(spark: SparkSession, tables_dir: str, threshold: flo
     return distance_clumping(_view(Tables(spark, tables_dir)), threshold, window)
 
 
+def _leads(view: DataFrame) -> DataFrame:
+    """The few lead variants, stored because several steps start from them."""
+    return store_rows(distance_clumping(view), "leads")
+
+
+def protein_disease_effects_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated effect of each protein on each disease, from the protein's lead variants."""
+    view = _view(Tables(spark, tables_dir))
+    return causal.protein_disease_effects(view, _leads(view))
+
+
+def protein_disease_colocalisation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that a protein's lead region and a disease share one causal variant."""
+    view = _view(Tables(spark, tables_dir))
+    return causal.protein_disease_colocalisation(view, _leads(view))
+
+
+def fine_map_leads_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The variants of each lead region that are likely to cause its signal."""
+    view = _view(Tables(spark, tables_dir))
+    return causal.fine_map_leads(view, _leads(view))
+
+
 def partition_size_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and objects per provider and chromosome, to spot skewed partitions."""
     t = Tables(spark, tables_dir)
