@@ -4,11 +4,14 @@ A page is parsed as a stream of events. Each block element yields a line with it
 of tags in it. The ratio of text to tags is smoothed over neighbouring lines with a Gaussian kernel;
 lines above one standard deviation are content. Content lines vote for the region they lie in (the
 article or main element, else the nearest container), and each region whose text is mostly content is
-kept whole, so that short paragraphs between long ones stay.
+kept whole, so that short paragraphs between long ones stay. So do lists, quotes and other blocks inside such
+a region, and short blocks between content blocks of one container.
 
 Menus, page headers and footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
 never become lines; they are known by their element or role. Words in a class or id are a hint only: layout
-wrappers have such names too, so an element that holds an article or most of the page's text stays. Character references are decoded,
+wrappers have such names too, so an element that holds an article or most of the page's text stays, and inside an
+article only names of adverts and sharing bars hide a paragraph. As in browsers, a tag that is cut off at the end of
+the page is not text; the start of a comment that never ends hides nothing. Character references are decoded,
 white space within a block becomes one space, and blocks are joined by line breaks. A null or empty page
 and a page without content give the empty text. Pages are read one by one, repeated or not.
 """
@@ -39,6 +42,9 @@ ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies discussion disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo "
     "promoted related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar".split())
+# Those that hide single paragraphs of an article, too.
+ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts newsletter promo promoted share sharing sponsor "
+                         "sponsored subscribe".split())
 SMOOTHING = 1.0
 
 Hints = tuple[int, ...]  # numbers of the open elements that are named like surroundings
@@ -63,7 +69,7 @@ class LineReader(HTMLParser):
         self.hints = 0
         self.wrappers: set[int] = set()
         self.tags = 0
-        self.regions = 0
+        self.parents = [0]  # of each region, the one around it; the page itself is region 0
 
     def _state(self) -> tuple[str, bool, int, bool, Hints]:
         return self.open[-1] if self.open else ("", False, 0, False, ())
@@ -101,11 +107,12 @@ class LineReader(HTMLParser):
         return ("hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
                 or (attributes.get("role") or "").lower() in ASIDE_ROLES)
 
-    def _named_aside(self, tag: str, attributes: dict[str, str | None]) -> bool:
+    def _named_aside(self, tag: str, attributes: dict[str, str | None], in_article: bool) -> bool:
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
         # Some servers wrap the whole page in one form, so that a form is only a hint as well.
-        return tag == "form" or tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(words)
+        telling = ADVERT_WORDS if in_article and tag in PARAGRAPHS else ASIDE_WORDS
+        return tag == "form" or tag not in ("html", "body", "main") and not telling.isdisjoint(words)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         try:
@@ -125,7 +132,7 @@ class LineReader(HTMLParser):
             return
         _, hidden, region, in_article, hints = self._state()
         aside = self._surrounds(tag, dict(attrs), in_article)
-        named = self._named_aside(tag, dict(attrs))
+        named = self._named_aside(tag, dict(attrs), in_article)
         if tag in INLINE and not aside and not named:
             return
         if named:
@@ -133,9 +140,9 @@ class LineReader(HTMLParser):
             hints = (*hints, self.hints)
         elif tag in ARTICLES and not hidden and not aside:
             self.wrappers.update(hints)
-        if tag in ARTICLES and not in_article or not in_article and tag not in INLINE | PARAGRAPHS:
-            self.regions += 1
-            region = self.regions
+        if not in_article and tag not in INLINE | PARAGRAPHS | {"html", "body"}:
+            self.parents.append(region)
+            region = len(self.parents) - 1
         self.open.append((tag, hidden or aside, region, in_article or tag in ARTICLES, hints))
 
     def handle_endtag(self, tag: str) -> None:
@@ -159,11 +166,22 @@ class LineReader(HTMLParser):
         self.end_line()
 
 
-def read_lines(html: str) -> list[Line]:
+def without_open_ends(html: str) -> str:
+    """The page without a tag that is cut off at its end and without starts of comments that never end.
+
+    The parser would look for their ends again and again."""
+    closed = max(html.rfind("-->") + 3, html.rfind("--!>") + 4, 4)
+    html = html[:closed] + html[closed:].replace("<!--", " ") if "<!--" in html[closed:] else html
+    cut = re.compile(r"<[a-zA-Z/!?]").search(html, html.rfind(">") + 1)
+    return html[:cut.start()] if cut else html
+
+
+def read_lines(html: str) -> tuple[list[Line], list[int]]:
+    """The lines of a page, and for each region the one around it."""
     reader = LineReader()
-    reader.feed(html)
+    reader.feed(without_open_ends(html))
     reader.close()
-    return reader.lines()
+    return reader.lines(), reader.parents
 
 
 def smooth(values: list[float], width: float = SMOOTHING) -> list[float]:
@@ -178,8 +196,8 @@ def smooth(values: list[float], width: float = SMOOTHING) -> list[float]:
     return out
 
 
-def content_lines(lines: list[Line]) -> list[Line]:
-    """The lines of the regions whose text lies mostly in lines above the threshold."""
+def content_lines(lines: list[Line], parents: list[int]) -> list[Line]:
+    """The lines of the regions whose text lies mostly in lines above the threshold, and of what they enclose."""
     if not lines:
         return []
     ratios = smooth([len(line.text) / max(1, line.tags) for line in lines])
@@ -194,11 +212,22 @@ def content_lines(lines: list[Line]) -> list[Line]:
     candidates = articles or size.keys()
     kept = {region for region in candidates if 2 * content[region] >= size[region]}
     kept = kept or {max(candidates, key=lambda region: (size[region], -region))}
-    return [line for line in lines if line.region in kept]
+    if articles:
+        return [line for line in lines if line.region in kept]
+    inside = [False] * len(parents)
+    for region in range(1, len(parents)):  # outer regions come first
+        inside[region] = region in kept or inside[parents[region]]
+    # Blocks that lie between the first and the last content block of their container belong to it.
+    content_of: dict[int, list[int]] = defaultdict(list)
+    for place, line in enumerate(lines):
+        if line.region in kept:
+            content_of[parents[line.region] if line.region else 0].append(place)
+    return [line for place, line in enumerate(lines) if line.region in kept or inside[line.region]
+            or (around := content_of.get(parents[line.region])) and around[0] < place < around[-1]]
 
 
 def main_text(html: str) -> str:
-    return "\n".join(line.text for line in content_lines(read_lines(html)))
+    return "\n".join(line.text for line in content_lines(*read_lines(html)))
 
 
 def extract_text(html: str = "html") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -357,3 +358,26 @@ def test_unknown_sections_and_forms_do_not_hide_the_article():
         "hello there my friends\nmore words follow here")
     page = "<form><nav>menu</nav><article><p>The article is here and long enough.</p></article></form>"
     assert extraction.main_text(page) == "The article is here and long enough."
+
+
+def test_short_blocks_between_and_after_paragraphs_stay():
+    long = "A paragraph with a good many words that tells the reader what the page is about. " * 3
+    items = [f"item {i}" for i in range(6)]
+    menu = "<ul>" + "".join(f"<li><a href='/{i}'>Go {i}</a></li>" for i in range(9)) + "</ul>"
+    listed = "<ul>" + "".join(f"<li>{item}</li>" for item in items) + "</ul>"
+    page = f"<body>{menu}<div><p>{long}</p>{listed}<p>{long}</p><blockquote>Short.</blockquote><div>The end.</div></div>{menu}</body>"
+    assert extraction.main_text(page) == "\n".join([long.strip(), *items, long.strip(), "Short.", "The end."])
+    page = f"<body>{menu}<div><div>{long}</div><div>Short.</div><div>{long}</div></div>{menu}</body>"
+    assert extraction.main_text(page) == "\n".join([long.strip(), "Short.", long.strip()])
+
+
+def test_names_hide_only_adverts_among_the_paragraphs_of_an_article():
+    page = "<article><p>One.</p><p class='social'>Two.</p><p class='advert'>Buy.</p><div class='comments'>Me first.</div></article>"
+    assert extraction.main_text(page) == "One.\nTwo."
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<!--", "<!-- > ", "</", "<![", "<div>"])
+def test_tags_without_end_take_no_time(piece):
+    start = time.monotonic()
+    assert extraction.main_text("<p>hello</p>" + piece * 30_000).startswith("hello")
+    assert time.monotonic() - start < 10
