@@ -12,6 +12,9 @@ that holds several records, and keeps those that come before a damaged or missin
 A null page is an empty payload. Of equal payloads the one with the smallest key is stored and the others
 refer to it; null keys come last, and of rows that share the key one is stored. An empty table makes an
 archive without records. Records that no reader can interpret are gaps, never errors.
+
+Archives of other writers may state digests by several algorithms, as hexadecimal, base32 or base64 text, over the
+body as sent or as decoded from chunks; digests by unknown algorithms are not checked. Payloads are returned decoded.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 NEXT_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 NEXT_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 CHUNK = 1 << 16
+DIGESTS = frozenset(("md5", "sha1", "sha256", "sha512"))
+CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[^\r\n]*\r\n")
 RECORD_SCHEMA = ("path string, offset bigint, length bigint, problem string, record_type string, record_id string, "
                  "refers_to string, url string, payload_bytes bigint, payload_digest string, payload binary")
 
@@ -44,6 +49,29 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _has_digest(payload: bytes, stated: str) -> bool:
+    """Whether the payload has the stated digest, ``algorithm:value``; true for algorithms that are not known."""
+    algorithm, _, value = stated.rpartition(":")
+    algorithm = algorithm.lower().replace("-", "") or "sha1"
+    if algorithm not in DIGESTS:
+        return True
+    digest, value = hashlib.new(algorithm, payload).digest(), value.strip().rstrip("=")
+    return (value.lower() in (digest.hex(), base64.b32encode(digest).decode().rstrip("=").lower())
+            or value == base64.b64encode(digest).decode().rstrip("="))
+
+
+def _unchunked(body: bytes) -> bytes | None:
+    """The content of a body sent in chunks, or None if it does not consist of whole chunks."""
+    parts, at = [], 0
+    while head := CHUNK_HEAD.match(body, at):
+        end = head.end() + int(head[1], 16)
+        if end == head.end():
+            return b"".join(parts)
+        parts.append(body[head.end():end])
+        at = end + 2
+    return None
+
+
 def record_member(row: dict) -> bytes:
     """One gzip member with the response or revisit record of a page."""
     payload = (row["html"] or "").encode("utf-8", "replace")
@@ -119,20 +147,23 @@ def _record(data: bytes | memoryview, start: int) -> tuple[dict, int] | None:
     fields = {name.lower(): value for name, value in fields.items()}
     length = fields.get("content-length", "")
     block_start = start + head_end + 4
-    if not length.isdigit() or bytes(data[block_start + int(length):block_start + int(length) + 4]) != b"\r\n\r\n":
+    if not re.fullmatch("[0-9]{1,18}", length) or bytes(data[block_start + int(length):block_start + int(length) + 4]) != b"\r\n\r\n":
         return None
     block = bytes(data[block_start:block_start + int(length)])
     http, _, payload = block.partition(b"\r\n\r\n") if "application/http" in fields.get("content-type", "") else (b"", b"", block)
-    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    size = len(payload)
+    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "")
     if kind == "revisit":
-        stated = re.search(rb"(?i)content-length:\s*(\d+)", http)
-        size = int(stated[1]) if stated else None
-    elif digest and digest != payload_digest(payload):
-        return None
+        stated = re.search(rb"(?i)content-length:\s*(\d{1,18})\b", http)
+        size, digest = int(stated[1]) if stated else None, digest.removeprefix("sha1:")
+    else:
+        content = _unchunked(payload) if re.search(rb"(?i)\ntransfer-encoding:[^\r\n]*chunked", http) else None
+        if digest and not _has_digest(payload, digest) and (content is None or not _has_digest(content, digest)):
+            return None
+        payload = payload if content is None else content
+        size, digest = len(payload), payload_digest(payload)
     return {"record_type": kind, "record_id": fields.get("warc-record-id", "").strip("<>"),
             "refers_to": fields.get("warc-refers-to", "").strip("<>") or None, "url": fields.get("warc-target-uri"),
-            "payload_bytes": size, "payload_digest": digest or payload_digest(payload),
+            "payload_bytes": size, "payload_digest": digest or None,
             "payload": None if kind == "revisit" else payload}, block_start + int(length) + 4
 
 

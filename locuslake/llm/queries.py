@@ -60,12 +60,14 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
     """Archives all web pages and reads the archives back: one row for each page's record."""
     path = scratch_path(spark, "archives")
     archives.write_archives(_table(spark, tables, "pages"), path)
-    records = archives.read_archives(spark, path, payloads=False).where("problem IS NULL")
+    records = archives.read_archives(spark, path, payloads=False)
 
     def page(name: str) -> Column:
         return F.split_part(name, F.lit(":"), F.lit(3)).try_cast("bigint")
 
-    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+    # The archives were just written: damage means lost pages, which must not go unnoticed.
+    page_id = F.when(F.col("problem").isNotNull(), F.raise_error(F.col("problem")).cast("bigint")).otherwise(page("record_id"))
+    return records.select(page_id.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import random
 import re
 import time
@@ -11,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from locuslake.llm import (archives, decontamination, extraction, mixing, near_duplicates, quality, repeated_text,
+from locuslake.llm import (archives, decontamination, extraction, mixing, near_duplicates, quality, queries, repeated_text,
                            sanitising, storage, toxicity)
 from locuslake.llm.decision_lists import learn_decision_list
 from locuslake.session import scratch_path
@@ -381,3 +383,31 @@ def test_tags_without_end_take_no_time(piece):
     start = time.monotonic()
     assert extraction.main_text("<p>hello</p>" + piece * 30_000).startswith("hello")
     assert time.monotonic() - start < 10
+
+
+def test_records_of_other_writers_are_read():
+    body, chunked = b"<p>made up</p>", b"5\r\n<p>ma\r\n9;x=1\r\nde up</p>\r\n0\r\n\r\n"
+    sha1, sha256 = hashlib.sha1(body), hashlib.sha256(body)
+
+    def record(digest, sent=body, coding="", length=None):
+        block = f"HTTP/1.1 200 OK\r\nServer: x\r\n{coding}\r\n".encode() + sent
+        return (f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nWARC-Payload-Digest: {digest}\r\n"
+                f"Content-Length: {length or len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    coding = "Transfer-Encoding: chunked\r\n"
+    good = [record(f"sha1:{base64.b32encode(sha1.digest()).decode().lower()}"), record(f"SHA1:{sha1.hexdigest()}"),
+            record(f"sha-256:{sha256.hexdigest()}"), record("blake9:abc"), record(f"sha1:{sha1.hexdigest()}", chunked, coding),
+            record(f"sha1:{hashlib.sha1(chunked).hexdigest()}", chunked, coding)]
+    found = list(archives.salvage(b"".join(good)))
+    assert [r.get("payload") for r in found] == [body] * 6
+    assert {r["payload_digest"] for r in found} == {base64.b32encode(sha1.digest()).decode()}
+    for bad in (record("sha256:00"), record("x:y", length="\u00b2"), record("x:y", length="9" * 5000)):
+        found = list(archives.salvage(good[0] + bad + good[1]))
+        assert ["problem" in r for r in found] == [False, True, False]
+
+
+def test_archived_pages_are_all_read_back(spark, tmp_path):
+    pages = [(1, "u", "<p>a</p>"), (2, "u", None), (3, None, "<p>a</p>"), (4, "u", "")]
+    spark.createDataFrame(pages, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in queries.page_archive(spark, str(tmp_path)).collect()}
+    assert found == {1: (8, "response", None), 2: (0, "response", None), 3: (8, "revisit", 1), 4: (0, "revisit", 2)}
