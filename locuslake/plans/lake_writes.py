@@ -38,6 +38,11 @@ def write_flat(rows: DataFrame, folder: str) -> None:
     _replace_objects(rows, folder, "dataset")
 
 
+def write_objects(rows: DataFrame, folder: str) -> None:
+    """Write lake rows with their object's ``path``, one folder per object, with all columns as they are."""
+    _replace_objects(rows, folder, "path")
+
+
 def snapshot_inventory(spark: SparkSession, objects: DataFrame, lake_base: str,
                        roots: dict[str, str] | None = None) -> DataFrame:
     """Fix the classified lake listing before a job writes, as a table under ``<lake_base>/_listing/``.

@@ -3,14 +3,18 @@
 ``fetch_files`` takes ``(source, location)`` rows (a work-list source and where its file can be
 fetched: an https URL, or any URI Arrow's file systems open) and copies each file, streamed in
 blocks, to ``<landing>/<sha1 of source>``. Files are spread over tasks; a file that still fails
-after the retries gets its error in the result and the other files go on. Parsing then reads the
-landed copies, so a file is downloaded once however many passes read it.
+after the retries gets its error in the result and the other files go on. A retry asks the server only
+for the bytes still missing, unless the file has changed meanwhile. Parsing then reads the landed
+copies, so a file is downloaded once however many passes read it.
 """
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import time
+import urllib.request
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,6 +45,61 @@ def copy_stream(src, dst) -> int:
     return size
 
 
+def file_version(stream) -> str | None:
+    """What an HTTP reply says to tell versions of its file apart; null if it says nothing that is exact."""
+    headers = getattr(stream, "headers", None) or {}
+    tag = headers.get("ETag")
+    return tag if tag and not tag.startswith("W/") else headers.get("Last-Modified")
+
+
+def open_from(location: str, start: int, version: str | None, opener=None):
+    """The file from byte ``start`` on if the server still has that ``version``, else the whole file.
+
+    Returns the stream and the byte it starts at.
+    """
+    if not location.startswith(("http://", "https://")):
+        return R.open_location(location, retries=1), 0
+    headers = {"Range": f"bytes={start}-", "If-Range": version} if start and version else {}
+    open_url = opener or partial(urllib.request.urlopen, timeout=R.TIMEOUT_SECONDS)
+    reply = open_url(urllib.request.Request(location, headers=headers))
+    if reply.status != 206:
+        return reply, 0
+    if headers and reply.headers.get("Content-Range", "").startswith(f"bytes {start}-"):
+        return reply, start
+    reply.close()
+    raise OSError("the server sent another part of the file than asked for")
+
+
+def fetch_file(location: str, target: str, retries: int = 3, backoff: float = 0.5, opener=None) -> tuple[int | None, int, str | None]:
+    """Copy one file; returns its size, or null if it failed, the number of attempts and the last error."""
+    out, version, error = None, None, None
+    for attempt in range(1, retries + 1):
+        try:
+            held = out.tell() if version and not out.closed else 0
+            source, start = open_from(location, held, version, opener)
+            with source:
+                if not start:
+                    if out:
+                        out.close()
+                    filesystem, path = R.filesystem_for(target)
+                    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                    out, version = filesystem.open_output_stream(path, compression=None), file_version(source)
+                copy_stream(source, out)
+            size = out.tell()
+            out.close()
+            return size, attempt, None
+        except Exception as exc:  # retried, then reported for this file only
+            error = f"{type(exc).__name__}: {exc}"[:2000]
+            if getattr(exc, "code", None) == 416:  # nothing is left behind that byte: start over
+                version = None
+            if attempt < retries:
+                time.sleep(backoff * 2 ** (attempt - 1))
+    if out:
+        with contextlib.suppress(OSError):
+            out.close()
+    return None, retries, error
+
+
 def fetch_files(files: DataFrame, landing: str, retries: int = 3, backoff: float = 0.5,
                 num_partitions: int | None = None) -> DataFrame:
     """Copy every file of ``files`` to ``landing``; one result row per file."""
@@ -52,20 +111,7 @@ def fetch_files(files: DataFrame, landing: str, retries: int = 3, backoff: float
             out = []
             for source, location in zip(batch.column("source").to_pylist(), batch.column("location").to_pylist()):
                 target = f"{base}/{hashlib.sha1(source.encode()).hexdigest()}"
-                attempts, error, size = 0, None, None
-                for attempt in range(retries):
-                    attempts = attempt + 1
-                    try:
-                        filesystem, path = R.filesystem_for(target)
-                        filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                        with R.open_location(location, retries=1) as src, filesystem.open_output_stream(path) as dst:
-                            size = copy_stream(src, dst)
-                        error = None
-                        break
-                    except Exception as exc:  # retried, then reported for this file only
-                        error = f"{type(exc).__name__}: {exc}"[:2000]
-                        size = None
-                        time.sleep(backoff * (2 ** attempt))
+                size, attempts, error = fetch_file(location, target, retries, backoff)
                 out.append((source, location, None if error else target, size, attempts, error))
             cols = list(zip(*out)) if out else [[] for _ in arrow_out]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(cols, arrow_out)],
