@@ -1,7 +1,7 @@
 """Structured Streaming variants of the UKB harmonisation and load.
 
 * ``harmonise_ukb_stream``: raw UKB rows arrive as a stream and are joined with the static
-  variant mapping (a stream-static join) and appended to the partitioned lake by the file sink.
+  variant mapping (a stream-static join), dealt by partition and appended to the partitioned lake by the file sink.
   The sink's commit log makes every micro-batch exactly-once, so a restart from the checkpoint
   neither loses nor repeats rows.
 * ``ingest_ukb_stream``: catalog entries arrive as a stream; each micro-batch runs the regular
@@ -20,6 +20,7 @@ from locuslake.operators.harmonise import harmonise_ukb
 from locuslake.plans.ingest import ingest_ukb
 from locuslake.plans.lake_writes import read_partitions
 from locuslake.schema import CANONICAL_COLUMNS, DEFAULT_ROOTS, DEFAULT_UKB_PARENT
+from locuslake.session import grouped_listing
 from locuslake.sources.lake import PARTITION_READ_SCHEMA, list_lake
 
 
@@ -33,7 +34,8 @@ def harmonise_ukb_stream(spark: SparkSession, stats_stream: DataFrame, mapping:
     """
     roots = roots or DEFAULT_ROOTS
     folder = f"{lake_base.rstrip('/')}/{roots['ukb']}"
-    rows = harmonise_ukb(stats_stream, mapping)
+    # All rows that a batch has for a partition go to one task, which writes them to one file.
+    rows = harmonise_ukb(stats_stream, mapping).repartition("chr", "dataset")
     writer = (
         rows.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
         .partitionBy("chr", "dataset").outputMode("append")
@@ -41,7 +43,8 @@ def harmonise_ukb_stream(spark: SparkSession, stats_stream: DataFrame, mapping:
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
-    return spark.read.schema(PARTITION_READ_SCHEMA).parquet(folder).select("dataset", *CANONICAL_COLUMNS)
+    with grouped_listing(spark):
+        return spark.read.schema(PARTITION_READ_SCHEMA).parquet(folder).select("dataset", *CANONICAL_COLUMNS)
 
 
 def ingest_ukb_stream(spark: SparkSession, catalog_stream: DataFrame, members: DataFrame, stats: DataFrame,
