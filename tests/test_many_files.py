@@ -28,6 +28,15 @@ def _ukb(n, chrom=1, archive="A_v1.tar"):
     return {"archive": archive, "member": "m.gz", "CHROM": chrom, "GENPOS": n, "ID": f"{n}", "ALLELE0": "A", "ALLELE1": "C", "LOG10P": 1.0}
 
 
+def test_tasks_do_not_grow_with_the_number_of_files(spark):
+    n = spread_tasks(spark)
+    files = spark.range(3 * n).selectExpr("cast(id AS string) AS source", "'/absent' AS location")
+    assert read_decode_files(files).rdd.getNumPartitions() == n
+    assert list_archive_members(files.withColumnRenamed("source", "archive")).rdd.getNumPartitions() == n
+    members = _rows(spark, MEMBER_SCHEMA, *({"archive": "a", "member": f"{i}.gz", "kind": "file"} for i in range(3 * n)))
+    assert read_archive_members(members).rdd.getNumPartitions() == n
+
+
 def test_a_stream_writes_one_file_for_each_partition_of_a_batch(spark, tmp_path):
     _rows(spark, UKB_STATS_SCHEMA, *(_ukb(n, 1 + n % 2) for n in range(40))).repartition(4).write.parquet(str(tmp_path / "in"))
     mapping = _rows(spark, UKB_MAPPING_SCHEMA, *({"ID": f"{n}", "rsid": f"rs{n}", "POS38": n} for n in range(40)))
