@@ -39,7 +39,7 @@ def rejected_rows(decode_stats: DataFrame, finngen_stats: DataFrame, ukb_stats:
     Columns: ``provider, dataset, reason, record`` where ``record`` is the raw row as JSON, so
     that the three providers' rows share one quarantine table.
     """
-    bad = decode_bad_files(decode_stats).withColumn("_bad_file", F.lit(True))
+    bad = F.broadcast(decode_bad_files(decode_stats).withColumn("_bad_file", F.lit(True)))
     d = with_chromosome_check(decode_stats).join(bad, "url", "left")
     d_reason = (
         F.when(F.col("_bad_file").isNotNull(), "chr_invalid")
@@ -61,15 +61,15 @@ def rejected_rows(decode_stats: DataFrame, finngen_stats: DataFrame, ukb_stats:
         f_reason.alias("reason"), F.to_json(F.struct(*finngen_stats.columns)).alias("record"),
     )
     ukb_cols = ukb_stats.columns
-    unmapped = ukb_stats.join(ukb_mapping.select("ID").distinct(), "ID", "left_anti").select(
+    # One join tells both reasons: a row is rejected once without a mapping line, and once for each line without rsID.
+    lines = ukb_mapping.groupBy("ID").agg(F.count(F.when(F.col("rsid").isNull(), 1)).cast("int").alias("_no_rsid"))
+    u_reasons = F.when(F.col("_no_rsid").isNull(), F.array(F.lit("unmapped"))).otherwise(
+        F.array_repeat(F.lit("rsid_missing"), F.col("_no_rsid")))
+    ukb = ukb_stats.join(lines, "ID", "left").where("_no_rsid IS NULL OR _no_rsid > 0").select(
         F.lit("ukb").alias("provider"), ukb_dataset(F.col("archive")).alias("dataset"),
-        F.lit("unmapped").alias("reason"), F.to_json(F.struct(*ukb_cols)).alias("record"),
+        F.explode(u_reasons).alias("reason"), F.to_json(F.struct(*ukb_cols)).alias("record"),
     )
-    no_rsid = ukb_stats.join(ukb_mapping.where(F.col("rsid").isNull()).select("ID"), "ID").select(
-        F.lit("ukb").alias("provider"), ukb_dataset(F.col("archive")).alias("dataset"),
-        F.lit("rsid_missing").alias("reason"), F.to_json(F.struct(*ukb_cols)).alias("record"),
-    )
-    return decode.unionByName(finngen).unionByName(unmapped).unionByName(no_rsid).where(F.col("reason").isNotNull())
+    return decode.unionByName(finngen).unionByName(ukb).where(F.col("reason").isNotNull())
 
 
 def reject_counts(rejects: DataFrame) -> DataFrame:

@@ -44,3 +44,13 @@ def test_a_stream_writes_one_file_for_each_partition_of_a_batch(spark, tmp_path)
     lake = harmonise_ukb_stream(spark, stream, mapping, str(tmp_path / "lake"), str(tmp_path / "ckpt"))
     assert sorted(r.SNP for r in lake.collect()) == sorted(f"rs{n}" for n in range(40))
     assert len(glob.glob(f"{tmp_path}/lake/**/*.parquet", recursive=True)) == 2
+
+
+def test_rejected_rows_read_and_join_the_statistics_once(spark, tmp_path):
+    _rows(spark, UKB_STATS_SCHEMA, *map(_ukb, range(4)), _ukb(3)).write.parquet(str(tmp_path / "stats"))
+    stats = spark.read.schema(UKB_STATS_SCHEMA).parquet(str(tmp_path / "stats"))
+    # 0 has an rsID, 1 has one and two lines without, 2 has one line without, 3 has no line and comes twice.
+    mapping = _rows(spark, UKB_MAPPING_SCHEMA, {"ID": "0", "rsid": "rs0"}, {"ID": "1", "rsid": "rs1"}, {"ID": "1"}, {"ID": "1"}, {"ID": "2"})
+    rejects = rejected_rows(_rows(spark, DECODE_STATS_SCHEMA), _rows(spark, FINNGEN_STATS_SCHEMA), stats, mapping)
+    assert {(r.reason, r.n_rows) for r in reject_counts(rejects).collect()} == {("rsid_missing", 3), ("unmapped", 2)}
+    assert rejects._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
