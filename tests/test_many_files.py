@@ -37,6 +37,26 @@ def test_tasks_do_not_grow_with_the_number_of_files(spark):
     assert read_archive_members(members).rdd.getNumPartitions() == n
 
 
+def test_folders_are_listed_in_groups(spark, tmp_path):
+    datasets = [f"d{i}" for i in range(40)]
+    rows = _rows(spark, CANONICAL_SCHEMA, {"SNP": "rs1", "chr": 1}).crossJoin(spark.createDataFrame([(d,) for d in datasets], "dataset string"))
+    write_partitions(rows, str(tmp_path))
+    before = spark.conf.get(LISTING)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        found = read_partitions(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get(LISTING) == before
+    assert sorted(r.dataset for r in found.collect()) == sorted(datasets)
+    with pytest.raises(ValueError), grouped_listing(spark):
+        raise ValueError
+    assert spark.conf.get(LISTING) == before
+
+
 def test_a_stream_writes_one_file_for_each_partition_of_a_batch(spark, tmp_path):
     _rows(spark, UKB_STATS_SCHEMA, *(_ukb(n, 1 + n % 2) for n in range(40))).repartition(4).write.parquet(str(tmp_path / "in"))
     mapping = _rows(spark, UKB_MAPPING_SCHEMA, *({"ID": f"{n}", "rsid": f"rs{n}", "POS38": n} for n in range(40)))
