@@ -18,17 +18,17 @@ def correct_effect_frequencies(rows: DataFrame, annotation: DataFrame, folder: s
                                roots: dict[str, str] | None = None) -> DataFrame:
     """One provider's lake rows (``path`` + canonical) with frequencies that belong to their effect allele.
 
-    Objects that hold a wrong row are written anew under ``folder``; all others are left alone. Only the
-    list of these objects is needed twice, and it is as short as the lake's listing at most.
+    Objects that hold a wrong row are written anew under ``folder``; all others are left alone. The rows are
+    read from the lake's many objects and compared with the annotation once, and stored for the later steps.
     """
     objects = classify_paths(rows.select("path").distinct(), roots).where((F.col("provider") == provider) & (F.col("layout") != "other"))
     own = rows.join(objects.select("path"), "path", "left_semi")
-    marked = mark_foreign(own, annotation)
+    marked = store_rows(mark_foreign(own, annotation), "marked-rows")
     touched = store_rows(marked.where("foreign").select("path").distinct(), "objects-to-repair")
     eaf = F.when(F.col("foreign"), 1 - F.col("eaf")).otherwise(F.col("eaf"))
     write_objects(marked.join(touched, "path", "left_semi").withColumn("eaf", eaf).drop("foreign"), folder)
     repaired = rows.sparkSession.read.schema(LAKE_ROWS_SCHEMA).parquet(folder)
-    return own.join(touched, "path", "left_anti").unionByName(repaired)
+    return marked.drop("foreign").join(touched, "path", "left_anti").unionByName(repaired)
 
 
 def correct_effect_frequencies_table(spark: SparkSession, tables_dir: str) -> DataFrame:
