@@ -74,3 +74,13 @@ def test_rejected_rows_read_and_join_the_statistics_once(spark, tmp_path):
     rejects = rejected_rows(_rows(spark, DECODE_STATS_SCHEMA), _rows(spark, FINNGEN_STATS_SCHEMA), stats, mapping)
     assert {(r.reason, r.n_rows) for r in reject_counts(rejects).collect()} == {("rsid_missing", 3), ("unmapped", 2)}
     assert rejects._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_flat_objects_are_read_without_opening_partitions(spark, tmp_path):
+    row = pa.Table.from_pylist([{"SNP": "rs1", "chr": 1}], arrow_schema(CANONICAL_SCHEMA))
+    for path in ("a.parquet", "chr1/b.parquet"):
+        target = tmp_path / "lake/decode_soma" / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(row, target)
+    assert [r.path for r in read_lake_files(spark, str(tmp_path), flat_only=True).collect()] == ["lake/decode_soma/a.parquet"]
+    assert read_lake_files(spark, str(tmp_path)).count() == 2
