@@ -57,6 +57,16 @@ def test_folders_are_listed_in_groups(spark, tmp_path):
     assert spark.conf.get(LISTING) == before
 
 
+def test_a_partition_folder_holds_only_its_data(spark, tmp_path):
+    """Side files cost more time than a small partition itself; a second write replaces the first."""
+    for snp in ("rs1", "rs2"):
+        rows = _rows(spark, CANONICAL_SCHEMA, {"SNP": snp, "chr": 1}, {"SNP": snp, "chr": 2}).selectExpr("*", "'d' AS dataset")
+        write_partitions(rows, str(tmp_path))
+        files = list(tmp_path.glob("chr=*/dataset=d/*"))
+        assert len(files) == 2 and {f.suffix for f in files} == {".parquet"}
+        assert [r.SNP for r in read_partitions(spark, str(tmp_path)).collect()] == [snp, snp]
+
+
 def test_a_stream_writes_one_file_for_each_partition_of_a_batch(spark, tmp_path):
     _rows(spark, UKB_STATS_SCHEMA, *(_ukb(n, 1 + n % 2) for n in range(40))).repartition(4).write.parquet(str(tmp_path / "in"))
     mapping = _rows(spark, UKB_MAPPING_SCHEMA, *({"ID": f"{n}", "rsid": f"rs{n}", "POS38": n} for n in range(40)))
