@@ -7,8 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from locuslake.operators.quality import rejected_rows, reject_counts
+from locuslake.plans import ingest
 from locuslake.plans.lake_writes import read_partitions, write_partitions
-from locuslake.schema import CANONICAL_SCHEMA, DECODE_STATS_SCHEMA, FINNGEN_STATS_SCHEMA, UKB_MAPPING_SCHEMA, UKB_STATS_SCHEMA
+from locuslake.plans.ledger import finish_writing, finished_datasets, read_ledger, start_writing
+from locuslake.schema import (
+    CANONICAL_SCHEMA,
+    DECODE_ANNOTATION_SCHEMA,
+    DECODE_MANIFEST_SCHEMA,
+    DECODE_STATS_SCHEMA,
+    FINNGEN_MANIFEST_SCHEMA,
+    FINNGEN_STATS_SCHEMA,
+    LAKE_OBJECTS_SCHEMA,
+    UKB_MAPPING_SCHEMA,
+    UKB_STATS_SCHEMA,
+)
 from locuslake.session import grouped_listing, spread_tasks
 from locuslake.sources.archives import MEMBER_SCHEMA, list_archive_members, read_archive_members
 from locuslake.sources.delimited import read_decode_files
@@ -94,3 +106,47 @@ def test_flat_objects_are_read_without_opening_partitions(spark, tmp_path):
         pq.write_table(row, target)
     assert [r.path for r in read_lake_files(spark, str(tmp_path), flat_only=True).collect()] == ["lake/decode_soma/a.parquet"]
     assert read_lake_files(spark, str(tmp_path)).count() == 2
+
+
+def test_loads_send_the_work_list_to_the_raw_rows(spark, tmp_path, monkeypatch):
+    plans = {}
+
+    def parsed(raw):
+        plans[raw.columns[-1]] = raw._jdf.queryExecution().toString()
+        return raw
+
+    monkeypatch.setattr(ingest, "_parsed_once", parsed)
+    objects = spark.createDataFrame([], LAKE_OBJECTS_SCHEMA)
+    decode = _rows(spark, DECODE_STATS_SCHEMA, {"url": "https://x/a.gz", "Chrom": "chr1", "Name": "n", "rsids": "rs1"})
+    finngen = _rows(spark, FINNGEN_STATS_SCHEMA, {"url": "https://x/b.gz", "chrom": 1, "pos": 1, "ref": "A", "alt": "C", "rsids": "rs1"})
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        loaded = [
+            ingest.ingest_decode(spark, _rows(spark, DECODE_MANIFEST_SCHEMA, {"line_no": 1, "urls": "https://x/a.gz", "filename": "a"}),
+                                 decode, _rows(spark, DECODE_ANNOTATION_SCHEMA), objects, str(tmp_path)),
+            ingest.ingest_finngen(spark, _rows(spark, FINNGEN_MANIFEST_SCHEMA, {"line_no": 1, "path_https": "https://x/b.gz"}),
+                                  finngen, objects, str(tmp_path)),
+        ]
+        assert [[r.SNP for r in result.written.collect()] for result in loaded] == [["rs1"], ["rs1"]]
+    finally:
+        spark.conf.set(limit, before)
+    by_decode, by_finngen = plans.values()
+    assert "BuildRight" in by_decode and "SortMergeJoin" not in by_decode
+    assert "regexp" not in by_finngen and "RLIKE" not in by_finngen
+
+
+def test_providers_keep_their_events_in_folders_of_their_own(spark, tmp_path):
+    base = str(tmp_path)
+    for provider in ("decode", "ukb"):
+        objects = spark.createDataFrame([("d", 1)], "dataset string, chr int")
+        run, targets = start_writing(objects, provider, base)
+        finish_writing(targets, run, provider, base)
+    assert {len(glob.glob(f"{base}/_ledger/{provider}/*.parquet")) for provider in ("decode", "ukb")} == {2}
+    assert not glob.glob(f"{base}/_ledger/*.parquet")
+    # A lake's older events lie in the ledger's own folder and still count.
+    read_ledger(spark, base).where("provider = 'ukb'").replace("ukb", "finngen", "provider").coalesce(1).write.parquet(f"{base}/old")
+    for file in glob.glob(f"{base}/old/*.parquet"):
+        (tmp_path / "_ledger" / "part-old.parquet").write_bytes(open(file, "rb").read())
+    assert sorted(r.provider for r in finished_datasets(read_ledger(spark, base)).collect()) == ["decode", "finngen", "ukb"]
